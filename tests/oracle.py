@@ -26,7 +26,7 @@ def _norm_value(v):
     if isinstance(v, float) and np.isnan(v):
         return "NaN"
     if isinstance(v, (float, np.floating, decimal.Decimal)):
-        return round(float(v), 6) + 0.0
+        return float(v) + 0.0
     if isinstance(v, (np.integer,)):
         return int(v)
     if isinstance(v, (bool, np.bool_)):
@@ -45,7 +45,23 @@ def _norm_value(v):
 
 def normalise(rows: list[tuple]) -> list[tuple]:
     out = [tuple(_norm_value(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _sort_text(x)) for x in r))
+
+
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return f"{x:.4e}"
+    if isinstance(x, tuple):
+        return str(tuple(_sort_text(y) for y in x))
+    return str(x)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -59,7 +75,7 @@ def frame_rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False) -> None:
-    """Spark rows equal DuckDB rows as a multiset (doubles rounded to 6 places)."""
+    """Spark rows equal DuckDB rows as a multiset (doubles to 1e-9 relative)."""
     expected = duckdb_frame(sql, data_dir)
     got_cols = df.columns
     assert list(expected.columns) == got_cols, (list(expected.columns), got_cols)
@@ -67,4 +83,4 @@ def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False) -> No
     want = normalise(frame_rows(expected))
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w), (g, w)
