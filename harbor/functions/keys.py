@@ -64,3 +64,23 @@ def assign_keys(naturals: DataFrame, cols: list[str], key_col: str,
     if old is not None:
         out = old.unionByName(out)
     return out
+
+
+def with_unique_keys(df: DataFrame, cols: list[str], key_col: str) -> DataFrame:
+    """Add a positive hash key per row; rows must be distinct on ``cols``.
+
+    Rows whose key collides with another's are re-hashed with a salt taken
+    from their position (by natural key) inside the collision, until every
+    key is unique.  The check is one aggregation over the keys.
+    """
+    out = df.withColumn("_salt", F.lit(0)).withColumn(key_col, hash_key(cols))
+    for _ in range(_MAX_ROUNDS):
+        clash = out.groupBy(key_col).count().where("count > 1").select(key_col)
+        if clash.limit(1).count() == 0:
+            return out.drop("_salt")
+        w = Window.partitionBy(key_col).orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+        hit = (out.join(clash, key_col, "left_semi")
+               .withColumn("_salt", F.col("_salt") * 31 + F.row_number().over(w) - 1)
+               .withColumn(key_col, hash_key(cols, F.col("_salt"))))
+        out = out.join(clash, key_col, "left_anti").unionByName(hit).cache()
+    raise RuntimeError(f"could not make {key_col} unique")
