@@ -36,6 +36,8 @@ def _norm_value(v):
     if hasattr(v, "isoformat"):
         ts = pd.Timestamp(v)
         return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts).isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm_value(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
