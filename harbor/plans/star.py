@@ -20,8 +20,10 @@ from harbor.operators.dimensions import (attach_customer_version, customer_dimen
                                          date_dimension, fact_key_columns, location_dimension,
                                          missing_references, order_line_facts, product_dimension)
 from harbor.operators.orders import clean_staged_orders, passes_checks
+from harbor.operators.sqljob import run_sql_script
+from harbor.operators.table_rules import check_table_rules
 from harbor.plans.warehouse import (CORE_ORDERS_UPSERT_SQL, core_orders, customer_totals,
-                                    latest_load_time)
+                                    latest_load_time, sql_file)
 from harbor.session import run_dir, state_dir
 from harbor.sources.tables import read_table
 
@@ -155,6 +157,53 @@ def revenue_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("order_id").alias("orders"))
 
 
+STAR_TABLES = ("dim_date", "dim_products", "dim_locations", "dim_customers", "fact_orders")
+
+
+def create_star_schema(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
+    """Create the star tables below ``root`` if absent; logical -> catalog name."""
+    names = {t: f"{prefix}_{t}" for t in STAR_TABLES}
+    args = {**names, **{f"{t}_location": f"{root}/{t}" for t in STAR_TABLES}}
+    run_sql_script(spark, sql_file("star_schema.sql"), "star_schema_create", args)
+    return names
+
+
+def _fill(spark: SparkSession, table: str, df: DataFrame) -> None:
+    """Replace the rows of ``table`` with ``df``; table columns absent from
+    ``df`` take their declared defaults."""
+    view = table + "_fill"
+    df.createOrReplaceTempView(view)
+    cols = ", ".join(f"`{c}`" for c in df.columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} ({cols}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def star_schema_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the star-schema tables if absent, fill them from the loads and
+    check their declared key rules.
+
+    The tables are catalog tables with column types, defaults and key rules
+    (primary key, not null, references) from the packaged DDL.  One row per
+    table and rule: the rows checked and the rows breaking the rule.
+    """
+    root = state_dir(spark, "star_schema", data_dir)
+    names = create_star_schema(spark, root, "star_" + root.rsplit("/", 1)[-1])
+    fact_orders_load(spark, data_dir)
+    def current(name: str) -> DataFrame:
+        return _current_table(spark, state_dir(spark, name, data_dir))
+
+    loads = {
+        "dim_date": dim_date_build(spark, data_dir),
+        "dim_products": current("dim_products"),
+        "dim_locations": current("dim_locations"),
+        "dim_customers": current("dim_customers"),
+        "fact_orders": current("fact_orders"),
+    }
+    for logical, df in loads.items():
+        _fill(spark, names[logical], df)
+    return check_table_rules(spark, names)
+
+
 # Reference SQL (DuckDB).  Customer versions are restated with lag/lead over
 # each customer's extracts; measures use decimal arithmetic as the job does.
 

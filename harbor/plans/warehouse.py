@@ -8,12 +8,15 @@ workspace folder (see ``harbor.session``).
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbor.operators.orders import (CORE_COLUMNS, CORE_TABLE_COLUMNS, CoreOrderStore,
                                      clean_staged_orders, key_integrity, staging_rejects)
+from harbor.operators.sqljob import SqlJobError, SqlJobRun, run_sql_script
 from harbor.session import run_dir, state_dir
 from harbor.sources.tables import read_table
 
@@ -39,6 +42,55 @@ def staging_to_core_load(spark: SparkSession, data_dir: str,
     return spark.read.parquet(out)
 
 
+SQL_FOLDER = os.path.join(os.path.dirname(__file__), "sql")
+
+
+def sql_file(name: str) -> str:
+    """Text of a SQL script shipped with the package."""
+    with open(os.path.join(SQL_FOLDER, name), encoding="utf-8") as f:
+        return f.read()
+
+
+def run_staging_to_core_script(spark: SparkSession, staging: DataFrame, out: str,
+                               load_time: dt.datetime) -> SqlJobRun:
+    """Run the staging-to-core SQL file over ``staging``, loading a table at ``out``.
+
+    The run log (one row per statement: number, text, status, error, start
+    and end time) is written next to the table as ``<out>_run_log``, also
+    when a statement fails, before the failure is raised.
+    """
+    tag = uuid.uuid4().hex[:12]
+    view, table = f"staged_orders_{tag}", f"core_orders_{tag}"
+    staging.createOrReplaceTempView(view)
+    args = {"staging_table": view, "core_table": table, "core_location": out,
+            "load_time": load_time}
+    try:
+        run = run_sql_script(spark, sql_file("staging_to_core.sql"), "staging_to_core", args)
+    except SqlJobError as err:
+        SqlJobRun(err.job, err.records).log_frame(spark).coalesce(1) \
+            .write.mode("overwrite").parquet(out + "_run_log")
+        raise
+    finally:
+        spark.catalog.dropTempView(view)
+    run.log_frame(spark).coalesce(1).write.mode("overwrite").parquet(out + "_run_log")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return run
+
+
+def sql_job_runner(spark: SparkSession, data_dir: str,
+                   load_time: dt.datetime | None = None) -> DataFrame:
+    """The staging-to-core load run as a SQL job, statement by statement.
+
+    Same rules as :func:`staging_to_core_load`, stated in the packaged SQL
+    file; each statement is logged when it starts and when it succeeds or
+    fails, and the first failure fails the job.  Returns the loaded table.
+    """
+    staging = read_table(spark, data_dir, "staging_orders")
+    out = run_dir(spark, "core_orders_sql_job")
+    run_staging_to_core_script(spark, staging, out, load_time or latest_load_time(staging))
+    return spark.read.parquet(out)
+
+
 def staging_order_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine staged rows failing the not-null checks, with the reason."""
     staging = read_table(spark, data_dir, "staging_orders")
@@ -180,3 +232,7 @@ SELECT table_name, key_columns, sum(n)::BIGINT AS row_count,
        COALESCE(sum(n - 1) FILTER (WHERE NOT has_null AND n > 1), 0)::BIGINT AS excess_rows
 FROM per_key GROUP BY table_name, key_columns
 """
+
+SQL_JOB_RUNNER_SQL = f"""
+SELECT *, CAST(NULL AS TIMESTAMP) AS dw_updated_at FROM ({STAGING_TO_CORE_LOAD_SQL})
+"""

@@ -13,6 +13,7 @@ def spark():
         "harbor-tests", master="local[4]", shuffle_partitions=8,
         extra={"spark.checkpoint.dir": scratch + "/checkpoints",
                "harbor.workspace.dir": scratch + "/workspace",
+               "spark.sql.warehouse.dir": scratch + "/warehouse",
                "spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
     yield s

@@ -65,3 +65,32 @@ def test_fact_rows_and_keys(spark, sf001):
     assert facts.count() == lines.join(core, "order_id", "left_semi").count()
     bad = facts.where("profit_margin IS NOT NULL AND net_revenue IS NULL")
     assert bad.count() == 0
+
+
+def test_star_schema_tables_defaults_and_rules(spark, sf001):
+    report = {(r.table_name, r.rule, r.columns): r for r in S.star_schema_create(spark, sf001).collect()}
+    assert {t for t, _, _ in report} == set(S.STAR_TABLES)
+    assert all(r.violations == 0 for r in report.values())
+    facts = S.fact_orders_load(spark, sf001)
+    assert report[("fact_orders", "primary key", "order_key")].checked_rows == facts.count()
+    # creating again keeps the tables; the declared defaults fill omitted columns
+    root = S.state_dir(spark, "star_schema", sf001)
+    names = S.create_star_schema(spark, root, "star_" + root.rsplit("/", 1)[-1])
+    dim = spark.table(names["dim_customers"])
+    assert dim.count() == report[("dim_customers", "primary key", "customer_key")].checked_rows
+    assert dim.where("dw_created_at IS NULL").count() == 0
+    types = dict(spark.table(names["fact_orders"]).dtypes)
+    assert types["net_revenue"] == "decimal(12,2)" and types["order_month"] == "date"
+
+
+def test_rule_violations_count_each_break(spark):
+    from harbor.operators.table_rules import TableRules, rule_violations
+    # made-up rows: a repeated key, a null key, a null name and an orphan reference
+    facts = spark.createDataFrame(
+        [(1, "a", 10), (1, "a", 10), (None, "b", 11), (2, None, 99), (3, "c", None)],
+        "k bigint, name string, dim_ref int")
+    dims = {"dim": spark.createDataFrame([(10,), (11,), (11,)], "dim_key int")}
+    rules = TableRules(["k"], ["name"], [("dim_ref", "dim", "dim_key")])
+    got = {r.rule: (r.checked_rows, r.violations)
+           for r in rule_violations("facts", facts, rules, dims).collect()}
+    assert got == {"primary key": (5, 2), "not null": (5, 1), "references dim.dim_key": (5, 1)}

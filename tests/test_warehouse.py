@@ -100,3 +100,37 @@ def test_upsert_rejects_conflicting_rows_in_one_batch(spark, tmp_path):
     with pytest.raises(DuplicateOrderError):
         store.apply(bad)
     assert store.commits() == []
+
+
+def test_sql_job_matches_sql(spark, sf001):
+    assert_matches_sql(W.sql_job_runner(spark, sf001), W.SQL_JOB_RUNNER_SQL, sf001)
+
+
+def test_sql_job_logs_and_fails_on_error(spark, tmp_path):
+    from harbor.operators.sqljob import SqlJobError, run_sql_script, split_statements
+    script = """
+        -- a comment; not a statement
+        CREATE OR REPLACE TEMPORARY VIEW job_v AS SELECT 'x;y' AS s;
+        SELECT s FROM job_v;
+        SELECT * FROM no_such_table_anywhere;
+        SELECT 1"""
+    assert len(split_statements(script)) == 4
+    with pytest.raises(SqlJobError) as err:
+        run_sql_script(spark, script, "demo")
+    statuses = [(r[1], r[3]) for r in err.value.records]
+    assert statuses == [(1, "succeeded"), (2, "succeeded"), (3, "failed")]
+    assert err.value.records[-1][4]
+    run = run_sql_script(spark, script.rsplit("SELECT * FROM no_such", 1)[0], "demo")
+    assert [r.s for r in run.result.collect()] == ["x;y"]
+    assert run.log_frame(spark).count() == 2
+
+
+def test_sql_job_failure_writes_run_log(spark, tmp_path):
+    bad = _staged(spark, [dict(order_id="a", customer_id="c", order_date=None)]) \
+        .drop("total_amount")
+    out = str(tmp_path / "core")
+    import datetime as dt
+    with pytest.raises(Exception):
+        W.run_staging_to_core_script(spark, bad, out, dt.datetime(2024, 1, 2))
+    log = spark.read.parquet(out + "_run_log").orderBy("statement_no").collect()
+    assert log[-1].status == "failed" and all(r.status == "succeeded" for r in log[:-1])
