@@ -27,7 +27,9 @@ def current_models(models: DataFrame) -> DataFrame:
 
 def first_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: the earliest received_at (retries and copies dropped)."""
-    order = F.struct("received_at", "ts", "city")
+    # earliest first; a present value wins over a null at every level of the tie
+    order = F.struct(*[x for c in ("received_at", "ts", "city")
+                       for x in (F.col(c).isNull(), F.col(c))])
     best = requests.groupBy("request_id").agg(
         F.min_by(F.struct("ts", "received_at", "city", "features"), order).alias("r"))
     return best.select("request_id", "r.ts", "r.received_at", "r.city", "r.features")

@@ -58,7 +58,7 @@ WHERE rn = 1
 
 _REQUESTS_SQL = """
   req AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, ts, city) AS rn
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at NULLS LAST, ts NULLS LAST, city NULLS LAST) AS rn
                    FROM gmv_requests) WHERE rn = 1),
   cur AS (""" + CURRENT_CITY_MODELS_SQL + """)"""
 

@@ -111,7 +111,7 @@ REQUEST_MONITORING_WINDOWS_SQL = """
 WITH cur AS (
   SELECT DISTINCT lower(trim(city)) AS city FROM city_models),
 req AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at, ts, city) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at NULLS LAST, ts NULLS LAST, city NULLS LAST) AS rn
                  FROM gmv_requests) WHERE rn = 1),
 scored AS (
   SELECT request_id FROM req WHERE lower(trim(city)) IN (SELECT city FROM cur)),

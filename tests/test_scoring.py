@@ -56,3 +56,14 @@ def test_best_epoch_rules(spark):
                                      "value double, logged_at timestamp")
     got = R.best_epochs(df).collect()
     assert len(got) == 1 and got[0].best_epoch == 1 and got[0].epochs == 4
+
+
+def test_first_request_prefers_present_values_on_ties(spark):
+    t0, t1 = dt.datetime(2024, 8, 1, 8), dt.datetime(2024, 8, 1, 9)
+    # made-up requests: a copy without a city at the same time, and a later retry
+    rows = [(1, t0, t0, None, {}), (1, t0, t0, "Oslo", {}), (1, t0, t1, "Bergen", {}),
+            (2, None, t0, "Oslo", {}), (2, t0, None, "Bergen", {})]
+    df = spark.createDataFrame(rows, "request_id bigint, ts timestamp, received_at timestamp, "
+                                     "city string, features map<string,double>")
+    got = {r.request_id: r.city for r in S.first_requests(df).collect()}
+    assert got == {1: "Oslo", 2: "Oslo"}
