@@ -53,9 +53,10 @@ def document_term_array(docs: DataFrame, text_col: str = "processed_summary") ->
     """(review_id, terms): tokens of ≥ 2 characters followed by adjacent pairs."""
     toks = F.filter(F.split(F.col(text_col), " "), lambda t: F.length(t) >= 2)
     with_toks = docs.select("review_id", toks.alias("t"))
-    pairs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("t") - 1, F.lit(1))),
-                        lambda i: F.concat_ws(" ", F.element_at("t", i), F.element_at("t", i + 1)))
-    bigrams = F.when(F.size("t") >= 2, pairs).otherwise(F.array().cast("array<string>"))
+    # pairs zip the tokens with themselves shifted by one; no lambda refers to
+    # the token array, so the optimizer cannot re-evaluate it per element
+    m = F.greatest(F.size("t") - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice("t", 1, m), F.slice("t", 2, m), lambda a, b: F.concat_ws(" ", a, b))
     return with_toks.select("review_id", F.concat("t", bigrams).alias("terms"))
 
 
