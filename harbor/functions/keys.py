@@ -66,6 +66,14 @@ def assign_keys(naturals: DataFrame, cols: list[str], key_col: str,
     return out
 
 
+def has_repeated_values(df: DataFrame, col: str) -> bool:
+    """Whether some value of ``col`` appears on more than one row.
+
+    Reads only that column; one aggregation, stopped at the first repeat.
+    """
+    return df.groupBy(col).count().where("count > 1").limit(1).count() > 0
+
+
 def with_unique_keys(df: DataFrame, cols: list[str], key_col: str) -> DataFrame:
     """Add a positive hash key per row; rows must be distinct on ``cols``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from harbor.functions.columns import utc_date
-from harbor.functions.keys import with_unique_keys
+from harbor.functions.keys import has_repeated_values, hash_key, with_unique_keys
 from harbor.operators.dimensions import (attach_customer_version, customer_dimension,
                                          date_dimension, fact_key_columns, location_dimension,
                                          missing_references, order_line_facts, product_dimension)
@@ -107,17 +107,30 @@ def fact_orders_load(spark: SparkSession, data_dir: str,
     customers = dim_customers_scd2(spark, data_dir)
     facts = order_line_facts(lines, core, products, locations, customers,
                              F.lit(when).cast("timestamp"))
-    keyed = with_unique_keys(facts, fact_key_columns(), "order_key")
-    table = keyed.select(
-        "order_key", "order_id", "line_no", "customer_key", "product_key", "date_key",
-        "location_key", "quantity", "unit_price", "discount_amount", "net_revenue",
-        "profit_margin", "dw_created_at", "dw_updated_at",
-        F.trunc("order_date", "month").alias("order_month"))
+    cols = fact_key_columns()
+
+    def layout(keyed: DataFrame) -> DataFrame:
+        # rebalance on the partition column: adaptive execution splits a hot
+        # month over several writers and packs small months together, so the
+        # file count follows the data, not tasks x months
+        return keyed.select(
+            "order_key", "order_id", "line_no", "customer_key", "product_key", "date_key",
+            "location_key", "quantity", "unit_price", "discount_amount", "net_revenue",
+            "profit_margin", "dw_created_at", "dw_updated_at",
+            F.trunc("order_date", "month").alias("order_month")).hint("rebalance", "order_month")
+
     out = run_dir(spark, "fact_orders")
     lines.join(core.select("order_id"), "order_id", "left_anti") \
         .write.mode("overwrite").parquet(out + "_quarantine")
-    stored = _replace_table(spark, table, state_dir(spark, "fact_orders", data_dir),
-                            partition_by=["order_month"])
+    folder = state_dir(spark, "fact_orders", data_dir)
+    # the joins run once: rows are written with their hash keys, and only the
+    # stored key column is read back to prove the keys unique
+    stored = _replace_table(spark, layout(facts.withColumn("order_key", hash_key(cols))),
+                            folder, partition_by=["order_month"])
+    if has_repeated_values(stored, "order_key"):
+        # a 63-bit hash collision: re-hash the colliding rows, store a new version
+        stored = _replace_table(spark, layout(with_unique_keys(facts, cols, "order_key")),
+                                folder, partition_by=["order_month"])
     return stored.drop("order_month")
 
 

@@ -86,13 +86,15 @@ class CityGmvStream:
         month = F.trunc("ds", "month")
         latest = latest_per_merchant_day(prepare_reports(batch)).withColumn("month", month).persist()
         (latest.withColumn("epoch", F.lit(epoch).cast("long"))
-         .repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month", "epoch").parquet(self.folder + "/reports"))
+         .hint("rebalance", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month", "epoch")
+         .parquet(self.folder + "/reports"))
         touched = latest.select("month").distinct()
         stored = self.reports().join(touched, "month", "left_semi").drop("epoch", "month")
         totals = city_day_totals(latest_per_merchant_day(stored)).withColumn("month", month)
-        (totals.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month").parquet(self.folder + "/totals"))
+        (totals.hint("rebalance", "month").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("month")
+         .parquet(self.folder + "/totals"))
         latest.unpersist()
 
     def run(self, stream: DataFrame, processing_time: str | None = None):

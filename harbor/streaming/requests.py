@@ -95,7 +95,9 @@ def monitoring_counts(requests: DataFrame, models: DataFrame, window: str = "1 h
     cities = current_models(models).select(F.col("city").alias("_model_city"))
     rows = (requests.withWatermark("received_at", lateness)
             .withColumn("_city", request_city("city")))
-    tagged = rows.join(F.broadcast(cities), rows["_city"] == cities["_model_city"], "left")
+    # one row per city; the planner broadcasts it when its estimated size is
+    # under the broadcast threshold and falls back to a shuffled join otherwise
+    tagged = rows.join(cities, rows["_city"] == cities["_model_city"], "left")
     latency = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
     counted = tagged.groupBy(F.window("received_at", window).alias("w"),
                              F.coalesce("_city", F.lit("unknown")).alias("city")).agg(
