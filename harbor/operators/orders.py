@@ -14,7 +14,9 @@ current table folds all committed rows per ``order_id`` in one
 aggregation (first batch gives the stored columns, last batch the status,
 amount and update time).  Applying a batch therefore costs the size of the
 batch, not of the table, and the fold gives exactly the table that applying
-the batches one after another in load order would give.
+the batches one after another in load order would give.  Periodic
+compaction folds the history into a base of one row per order, so reads
+do not grow with the number of loads.
 """
 
 from __future__ import annotations
@@ -110,12 +112,14 @@ def clean_staged_orders(staging: DataFrame, load_time: Column | None = None,
     return flagged.select(*cols).distinct()
 
 
-def fold_core_rows(rows: DataFrame) -> DataFrame:
-    """The current core table from committed rows (``_first``/``_last`` load times).
+def fold_committed_rows(rows: DataFrame) -> DataFrame:
+    """Committed rows folded to one row per order_id, in the committed-row layout.
 
-    Per order_id: stored columns from the earliest load, status and amount
-    from the latest, ``dw_updated_at`` = latest load time when the order was
-    loaded more than once.  Partial aggregation keeps the shuffle small.
+    Stored columns come from the row with the earliest load (``_first``),
+    status and amount from the latest (``_last``).  The fold is associative:
+    folding already folded rows together with newer ones gives the same
+    result as folding all rows, which is what makes compaction exact.
+    Partial aggregation keeps the shuffle small.
     """
     keep = [c for c in CORE_COLUMNS if c not in ("order_id", "order_status", "total_amount")]
     agg = rows.groupBy("order_id").agg(
@@ -124,14 +128,23 @@ def fold_core_rows(rows: DataFrame) -> DataFrame:
         F.min("_first").alias("_first"),
         F.max("_last").alias("_last"),
     )
-    out = agg.select(
+    return agg.select(
         "order_id", "f.customer_id", "f.order_date", "l.order_status", "l.total_amount",
         "f.payment_method", "f.shipping_address", "f.city", "f.province", "f.postal_code",
-        "f.is_first_order", "f.order_processing_time_hours", "f.dw_created_at",
+        "f.is_first_order", "f.order_processing_time_hours", "f.dw_created_at", "_first", "_last")
+
+
+def fold_core_rows(rows: DataFrame) -> DataFrame:
+    """The current core table from committed rows (``_first``/``_last`` load times).
+
+    ``dw_updated_at`` is the latest load time when the order was loaded
+    more than once.
+    """
+    folded = fold_committed_rows(rows)
+    return folded.select(
+        *CORE_COLUMNS,
         F.when(F.col("_last") > F.col("_first"), F.col("_last"))
-        .cast("timestamp").alias("dw_updated_at"),
-    )
-    return out
+        .cast("timestamp").alias("dw_updated_at"))
 
 
 class DuplicateOrderError(ValueError):
@@ -146,11 +159,19 @@ class CoreOrderStore:
     applied).  A commit counts only once its log entry exists, so a job that
     stops half way leaves no trace; the next run rewrites that commit.
     Rerunning committed batches is a no-op.
+
+    Compaction keeps reads proportional to the table rather than to its
+    load history: ``base/upto=N`` holds the fold of every commit up to N
+    (one row per order_id), recorded in ``base_log/upto=N`` once written.
+    Reads fold the newest recorded base with the commits after it.  With
+    ``compact_every`` set, a commit that leaves that many commits after the
+    base writes a new base.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 32):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
     # -- reading -------------------------------------------------------
     def log(self) -> DataFrame:
@@ -165,12 +186,44 @@ class CoreOrderStore:
         # one row per commit, a few per day of loads: small by construction
         return sorted(r[0] for r in self.log().select("commit").distinct().collect())
 
+    def base_upto(self) -> int | None:
+        """The last commit folded into the newest recorded base, if any."""
+        try:
+            return self.spark.read.schema("upto int").parquet(self.path + "/base_log") \
+                .agg(F.max("upto")).first()[0]
+        except AnalysisException:
+            return None
+
     def committed_rows(self) -> DataFrame:
         commits = self.commits()
         if not commits:
             return self.spark.createDataFrame([], _ROWS_SCHEMA)
-        return (self.spark.read.schema(_ROWS_SCHEMA).parquet(self.path + "/rows")
-                .where(F.col("commit").isin(commits)))
+        upto = self.base_upto()
+        later = [c for c in commits if upto is None or c > upto]
+        rows = (self.spark.read.schema(_ROWS_SCHEMA).parquet(self.path + "/rows")
+                .where(F.col("commit").isin(later))) if later else None
+        if upto is None:
+            return rows
+        base = self.spark.read.schema(_ROWS_SCHEMA).parquet(f"{self.path}/base/upto={upto}")
+        return base if rows is None else base.unionByName(rows)
+
+    def compact(self) -> int | None:
+        """Fold all committed rows into a new base; returns the commit it reaches.
+
+        The base counts only once its ``base_log`` entry is written, so a job
+        lost half way leaves the previous base in force.
+        """
+        commits = self.commits()
+        if not commits:
+            return None
+        upto = commits[-1]
+        if self.base_upto() == upto:
+            return upto
+        (fold_committed_rows(self.committed_rows()).withColumn("commit", F.lit(upto))
+         .write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}"))
+        self.spark.createDataFrame([(upto,)], "upto int").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/base_log/upto={upto}")
+        return upto
 
     def current(self) -> DataFrame:
         """The core orders table as of the last commit."""
@@ -209,6 +262,10 @@ class CoreOrderStore:
         if n:
             (entries.withColumn("commit", F.lit(commit)).coalesce(1)
              .write.mode("overwrite").parquet(f"{self.path}/log/commit={commit}"))
+            upto = self.base_upto()
+            since = sum(1 for c in self.commits() if upto is None or c > upto)
+            if self.compact_every and since >= self.compact_every:
+                self.compact()
         return n
 
     def _log_is_small(self, limit: int = 1_000_000) -> bool:

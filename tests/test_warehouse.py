@@ -89,6 +89,38 @@ def test_upsert_store_rules(spark, tmp_path):
     assert not rows["o1"].is_first_order and not rows["o2"].is_first_order
 
 
+def test_compacted_store_equals_full_history(spark, tmp_path):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1, 9)
+    d1, d2, d3, d4 = (dt.datetime(2024, 1, d) for d in (2, 3, 4, 5))
+
+    def batch(day, rows):
+        return _staged(spark, [dict(customer_id="c", order_date=t, ingested_at=day, **r) for r in rows])
+
+    # commits in this order; the third holds a batch older than the second
+    commits = [
+        batch(d1, [dict(order_id="o1", order_status="new", total_amount=Decimal("5"), city="x"),
+                   dict(order_id="o2", order_status="new")]),
+        batch(d3, [dict(order_id="o1", order_status="paid", total_amount=Decimal("6"), city="y")]),
+        batch(d2, [dict(order_id="o1", order_status=None, total_amount=Decimal("9")),
+                   dict(order_id="o3", order_status="new", total_amount=None)]),
+        batch(d4, [dict(order_id="o2", order_status="shipped")]),
+    ]
+    full = CoreOrderStore(spark, str(tmp_path / "full"), compact_every=None)
+    compacted = CoreOrderStore(spark, str(tmp_path / "compacted"), compact_every=1)
+    for b in commits:
+        assert full.apply(b) == compacted.apply(b) == 1
+        assert sorted(map(tuple, compacted.current().collect())) == \
+            sorted(map(tuple, full.current().collect()))
+    assert compacted.base_upto() == max(compacted.commits()) and full.base_upto() is None
+    before = sorted(map(tuple, compacted.current().collect()))
+    assert compacted.apply(commits[1]) == 0                  # rerun after compaction: no change
+    assert sorted(map(tuple, compacted.current().collect())) == before
+    rows = {r.order_id: r for r in compacted.current().collect()}
+    assert rows["o1"].order_status == "PAID" and rows["o1"].city == "x"
+    assert rows["o1"].dw_updated_at == d3 and rows["o2"].order_status == "SHIPPED"
+
+
 def test_upsert_rejects_conflicting_rows_in_one_batch(spark, tmp_path):
     import datetime as dt
     t = dt.datetime(2024, 1, 1, 9)
