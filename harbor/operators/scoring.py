@@ -25,13 +25,20 @@ def current_models(models: DataFrame) -> DataFrame:
                        "m.registered_at", F.col("m.seasonal_weight").isNotNull().alias("blend_ok"))
 
 
+def arrival_order() -> Column:
+    """Sort key of a request's rows: the smallest is the row that is kept.
+
+    Earliest received_at, then ts, then city; a present value wins over a
+    null at every level of the tie.
+    """
+    return F.struct(*[x for c in ("received_at", "ts", "city")
+                      for x in (F.col(c).isNull(), F.col(c))])
+
+
 def first_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id: the earliest received_at (retries and copies dropped)."""
-    # earliest first; a present value wins over a null at every level of the tie
-    order = F.struct(*[x for c in ("received_at", "ts", "city")
-                       for x in (F.col(c).isNull(), F.col(c))])
     best = requests.groupBy("request_id").agg(
-        F.min_by(F.struct("ts", "received_at", "city", "features"), order).alias("r"))
+        F.min_by(F.struct("ts", "received_at", "city", "features"), arrival_order()).alias("r"))
     return best.select("request_id", "r.ts", "r.received_at", "r.city", "r.features")
 
 

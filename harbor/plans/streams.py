@@ -18,7 +18,8 @@ from harbor.session import state_dir
 from harbor.sources.tables import read_table, read_table_stream
 from harbor.streaming.gmv import CityGmvStream
 from harbor.streaming.orders import CoreOrderStream
-from harbor.streaming.requests import RequestScoringStream, monitoring_counts, run_monitoring
+from harbor.streaming.requests import (RequestScoringStream, monitoring_counts, request_decisions,
+                                       run_monitoring)
 
 
 def core_orders_stream_upsert(spark: SparkSession, data_dir: str,
@@ -73,8 +74,9 @@ def request_monitoring_windows(spark: SparkSession, data_dir: str, window: str =
 
     The stream writes each window once the watermark has passed it.  The
     windows still open when the input ends (the newest ones, which later
-    rows could still change) are reported from the same aggregation run
-    over just their rows, so the result covers the whole table.
+    rows could still change) are counted in batch over just their rows,
+    each request decided on its earliest row, so the result covers the
+    whole table.
     """
     folder = state_dir(spark, "request_monitoring", data_dir)
     models = read_table(spark, data_dir, "city_models")
@@ -86,10 +88,14 @@ def request_monitoring_windows(spark: SparkSession, data_dir: str, window: str =
     ).parquet(folder + "/windows")
     newest = closed.agg(F.max("window_start")).first()[0]
     rows = read_table(spark, data_dir, "gmv_requests")
+    tail = rows
     if newest is not None:
         end = F.window(F.lit(newest).cast("timestamp"), window)["end"]
-        rows = rows.where(F.col("received_at") >= end)
-    return closed.unionByName(monitoring_counts(rows, models, window, lateness))
+        tail = rows.where(F.col("received_at") >= end)
+    # a tail row's request may have begun in a closed window: decide on all its rows
+    decisions = request_decisions(
+        rows.join(tail.select("request_id").distinct(), "request_id", "left_semi"), models)
+    return closed.unionByName(monitoring_counts(tail, models, window, decisions))
 
 
 # Reference SQL (DuckDB).  The stream results restate the batch rules.

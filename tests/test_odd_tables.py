@@ -10,6 +10,7 @@ from harbor.plans import forecasting as Fo
 from harbor.plans import reviews as Rv
 from harbor.plans import scoring as Sc
 from harbor.plans import songs as So
+from harbor.plans import streams as St
 from harbor.plans import warehouse as W
 from tests.oracle import assert_matches_sql
 
@@ -32,6 +33,7 @@ def odd(data_root):
     (Fo.forecast_error_metrics, Fo.FORECAST_ERROR_METRICS_SQL),
     (Sc.request_batch_scoring, Sc.REQUEST_BATCH_SCORING_SQL),
     (Sc.scoring_rejects, Sc.SCORING_REJECTS_SQL),
+    (St.request_monitoring_windows, St.REQUEST_MONITORING_WINDOWS_SQL),
 ])
 def test_jobs_match_sql_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), sql, odd)
