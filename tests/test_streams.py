@@ -208,3 +208,30 @@ def test_monitoring_buckets_and_unknown_city(spark):
     got = {(r.window_start.hour, r.city): tuple(r)[2:] for r in monitoring_counts(reqs, models).collect()}
     assert got == {(10, "alpha"): (3, 3, 1, 1, 1, 0), (10, "unknown"): (1, 0, 0, 0, 0, 1),
                    (10, "beta"): (1, 0, 1, 0, 0, 0), (11, "alpha"): (1, 1, 0, 0, 0, 1)}
+
+
+def test_retries_count_by_the_first_rows_decision(spark):
+    from harbor.streaming.requests import run_monitoring
+
+    t = dt.datetime(2024, 9, 1, 10, 0)
+    m = dt.timedelta(minutes=1)
+    models = spark.createDataFrame(
+        [("alpha", "v1", 1.0, {"x": 1.0}, None, t)],
+        "city string, model_version string, intercept double, coefficients map<string,double>, "
+        "seasonal_weight double, registered_at timestamp")
+    # made-up requests: 1 starts in a city with a model and retries elsewhere,
+    # 2 does the opposite; 3 arrives hours later so the 10:00 window closes
+    schema = "request_id long, ts timestamp, received_at timestamp, city string"
+    reqs = spark.createDataFrame(
+        [(1, t, t, "alpha"), (1, t, t + m, "beta"),
+         (2, t, t, "beta"), (2, t, t + 2 * m, "Alpha"),
+         (3, t + 180 * m, t + 180 * m, "alpha")], schema)
+    want = {("alpha", 2, 1), ("beta", 2, 1)}
+    batch = monitoring_counts(reqs, models).where(F.hour("window_start") == 10)
+    assert {(r.city, r.requests, r.predictions) for r in batch.collect()} == want
+
+    folder = tempfile.mkdtemp(prefix="harbor-mon-")
+    reqs.write.parquet(folder + "/in")
+    run_monitoring(spark.readStream.schema(schema).parquet(folder + "/in"), models, folder + "/out")
+    streamed = spark.read.parquet(folder + "/out/windows").where(F.hour("window_start") == 10)
+    assert {(r.city, r.requests, r.predictions) for r in streamed.collect()} == want
