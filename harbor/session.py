@@ -91,26 +91,26 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{workspace_dir(spark)}/runs/{name}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by the Python workers of the session.
+def ship_package(spark: SparkSession, package: str = "harbor") -> None:
+    """Make a package importable by the Python workers of the session.
 
     Operators that run Python on the executors (pandas UDFs, grouped and
     partition maps) call this; it zips the package once per application and
     adds it with ``addPyFile``, as ``--py-files`` would.
     """
+    import importlib
     import os
     import zipfile
 
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if (sc.applicationId, package) in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
+    pkg = os.path.dirname(os.path.abspath(importlib.import_module(package).__file__))
     root = os.path.dirname(pkg)
-    target = os.path.join(tempfile.mkdtemp(prefix="harbor-pyfiles-"), "harbor.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix=f"{package}-pyfiles-"), f"{package}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg):
             for f in files:
@@ -118,4 +118,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(target)
-    _SHIPPED.add(app)
+    _SHIPPED.add((sc.applicationId, package))
