@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from harbor.session import ship_package
-from llm import bpe, fingerprints, packing, token_files
+from llm import (bpe, fingerprints, language, minhash, packing, quality, substrings, token_files,
+                 toxicity)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -20,6 +22,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from learning, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
+
+
 def byte_pair_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document to token ids, decode the ids and return digests."""
     return bpe.token_digests(_table(spark, sf_dir, "documents"),
@@ -40,3 +47,42 @@ def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to token files and list what the files hold."""
     return token_files.write_and_read(_table(spark, sf_dir, "documents"),
                                       _tokenizer("byte_bpe_50k.json"), end_id=0)
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents whose sets of word pairs overlap by 80 % or more."""
+    return minhash.near_duplicates(_table(spark, sf_dir, "documents"), words=2, percent=80)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict every document's language; two thirds of the documents teach."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = _held_out(3, 1)
+    model = language.fit(documents.where(~held_out).select("text", "lang"))
+    return language.identify(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"), F.col("language_rejected").alias("rejected"))
+
+
+def _scored(documents: DataFrame, score: str, least: float) -> DataFrame:
+    return documents.select("doc_id", _held_out(4, 2).alias("held_out"), F.col(score).alias("score"),
+                            (F.col(score) >= least).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's quality; three quarters of the labels teach."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = quality.fit_on(documents, _table(spark, sf_dir, "labels").where(~_held_out(4, 2)))
+    return _scored(quality.score(documents, model), "quality_score", 0.7)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document's toxicity; three quarters of the labels teach."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_on(documents, _table(spark, sf_dir, "labels").where(~_held_out(4, 2)))
+    return _scored(toxicity.score(documents, model), "toxicity_score", 0.3)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take out passages of 50 words or more that an earlier document has."""
+    return substrings.repeat_report(_table(spark, sf_dir, "documents"))

@@ -41,7 +41,7 @@ class PieceEncoder:
     """
 
     def __init__(self, cut: Callable[[str], list[str]],
-                 encode: Callable[[list[str]], list[bytes]], keep: int = 400_000):
+                 encode: Callable[[list[str]], list[bytes]], keep: int = 600_000):
         self.cut, self.encode, self.keep = cut, encode, keep
         self.known: dict[str, bytes] = {}
 

@@ -74,6 +74,24 @@ def hash_words(texts: list[bytes]) -> Words:
     return Words(_run_hashes(_BYTE_VALUES[buffer], starts, ends), np.searchsorted(starts, limits))
 
 
+def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of ``words`` words per text, with A-Z as a-z, as sorted hashes
+    one text after the other, and where each text's start.  A text with fewer words
+    has its whole sequence as its only run; one without words has none."""
+    found = hash_words([(t or "").encode().lower() for t in texts])
+    at, hashes = found.runs(words)
+    text = np.searchsorted(found.first, at, side="right") - 1
+    counts = np.diff(found.first)
+    short = np.flatnonzero((counts > 0) & (counts < words))
+    if len(short):
+        text, hashes = np.concatenate((text, short)), np.concatenate((hashes, found.whole()[short]))
+    order = np.lexsort((hashes, text))
+    text, hashes = text[order], hashes[order]
+    fresh = np.ones(len(text), dtype=bool)
+    fresh[1:] = (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1])
+    return hashes[fresh], np.searchsorted(text[fresh], np.arange(len(texts) + 1))
+
+
 def slices(sizes: list[int], most: int) -> list[tuple[int, int]]:
     """Cut consecutive items into ranges of about ``most`` in total; a larger
     item is a range of its own."""
