@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harbor.session import ship_package
-from llm import (bpe, fingerprints, language, minhash, packing, quality, substrings, token_files,
-                 toxicity)
+from llm import (bpe, embeddings, fingerprints, language, minhash, packing, quality,
+                 substrings, token_files, toxicity)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take out passages of 50 words or more that an earlier document has."""
     return substrings.repeat_report(_table(spark, sf_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link embeddings with a cosine of 0.9 or more."""
+    return embeddings.near_duplicates(_table(spark, sf_dir, "embeddings"), least=0.9)
