@@ -123,7 +123,7 @@ _GROUP_COLUMNS = pa.schema([("part", pa.int32()), *(
 
 def _repeats_of_group(rows: pd.DataFrame) -> pd.DataFrame:
     """Places (words before them in their document) of the suffixes whose node has
-    an earlier document, per document."""
+    an earlier document."""
     documents, places, labels, known = [], [], [], []
     for r in rows.itertuples():
         ids, first = _values(r.doc_ids, "<i8"), _values(r.first, "<u4").astype(np.int64)
@@ -138,13 +138,7 @@ def _repeats_of_group(rows: pd.DataFrame) -> pd.DataFrame:
     repeat = done.copy()
     if not done.all():
         repeat[~done] = _earliest(label[~done], document[~done]) < document[~done]
-    document, place = document[repeat], place[repeat]
-    order = np.argsort(document, kind="stable")
-    document, place = document[order], place[order].astype("<u4")
-    cuts = np.flatnonzero(np.concatenate(([True], document[1:] != document[:-1]))) if len(document) else []
-    ends = np.append(cuts[1:], len(document)) if len(document) else []
-    return pd.DataFrame({"doc_id": document[cuts] if len(document) else np.zeros(0, "i8"),
-                         "starts": [place[a:b].tobytes() for a, b in zip(cuts, ends)]})
+    return pd.DataFrame({"doc_id": document[repeat], "start": place[repeat].astype(np.int32)})
 
 
 def without_repeats(documents: DataFrame, keep_layout: bool = False) -> DataFrame:
@@ -158,23 +152,23 @@ def without_repeats(documents: DataFrame, keep_layout: bool = False) -> DataFram
     """
     documents = documents.drop("n_words", "n_removed", "_starts")
     repeats = (suffix_groups(documents.select("doc_id", "text").dropna()).groupBy("part")
-               .applyInPandas(_repeats_of_group, "doc_id bigint, starts binary")
-               .groupBy("doc_id").agg(F.collect_list("starts").alias("_starts")))
+               .applyInPandas(_repeats_of_group, "doc_id bigint, start int")
+               .groupBy("doc_id").agg(F.collect_list("start").alias("_starts")))
 
-    def cut(text: str | None, starts: list[bytes] | None) -> tuple[str | None, int, int]:
+    def cut(text: str | None, starts: np.ndarray | None) -> tuple[str | None, int, int]:
         words = (text or "").encode().split()
-        if not starts:
+        if starts is None:
             return text if keep_layout else b" ".join(words).decode(), len(words), 0
-        at = np.frombuffer(b"".join(starts), "<u4")
-        change = np.bincount(at, minlength=len(words) + 1) - np.bincount(
-            at + WINDOW, minlength=len(words) + 1)
+        change = np.bincount(starts, minlength=len(words) + 1) - np.bincount(
+            starts + WINDOW, minlength=len(words) + 1)
         kept = list(compress(words, (np.cumsum(change[:-1]) == 0).tolist()))
         return b" ".join(kept).decode(), len(words), len(words) - len(kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            texts, starts = columns["text"].to_pylist(), columns.pop("_starts").to_pylist()
+            texts = columns["text"].to_pylist()
+            starts = columns.pop("_starts").to_pandas()
             for a, b in slices([len(t or "") for t in texts], BATCH_CHARS):
                 text, words, removed = zip(*map(cut, texts[a:b], starts[a:b]))
                 part = {name: column[a:b] for name, column in columns.items()}
