@@ -64,14 +64,23 @@ class Words:
         return _run_hashes(self.hashes, self.first[:-1], self.first[1:])
 
 
-def hash_words(texts: list[bytes]) -> Words:
-    """Hash the words of UTF-8 texts."""
+def _hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     buffer = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
     blank = _SPACE[buffer]
     edges = np.flatnonzero(np.diff(blank, prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    limits = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return Words(_run_hashes(_BYTE_VALUES[buffer], starts, ends), np.searchsorted(starts, limits))
+    limits = np.cumsum([len(t) + 1 for t in texts])
+    return _run_hashes(_BYTE_VALUES[buffer], starts, ends), np.searchsorted(starts, limits)
+
+
+def hash_words(texts: list[bytes]) -> Words:
+    """Hash the words of UTF-8 texts, about a megabyte at a time."""
+    hashes, first = [np.zeros(0, dtype=np.uint64)], [np.zeros(1, dtype=np.int64)]
+    for a, b in slices([len(t) for t in texts], 1_000_000):
+        found, ends = _hash_words(texts[a:b])
+        hashes.append(found)
+        first.append(ends + first[-1][-1])
+    return Words(np.concatenate(hashes), np.concatenate(first))
 
 
 def shingle_sets(texts: list[str | None], words: int) -> tuple[np.ndarray, np.ndarray]:
