@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.pieces import PieceEncoder, cut_before_spaces
+from llm.pieces import PieceEncoder, cut_before_spaces, touches_white_space
 from llm.words import slices
 
 #: Matches are encoded one by one; the pattern of the byte-level rank files.
@@ -139,7 +139,7 @@ _LOADED: dict[str, tuple[BytePairs, PieceEncoder]] = {}
 def _load(path: str) -> tuple[BytePairs, PieceEncoder]:
     if path not in _LOADED:
         pairs = BytePairs(path)
-        _LOADED[path] = pairs, PieceEncoder(cut_before_spaces, pairs.encode_pieces)
+        _LOADED[path] = pairs, PieceEncoder(cut_before_spaces, pairs.encode_pieces, touches_white_space)
     return _LOADED[path]
 
 

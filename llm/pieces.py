@@ -3,12 +3,11 @@
 A byte-level or word-level BPE never merges across the border between a word
 and the white space before it.  Texts are therefore cut there, each distinct
 piece is encoded once per worker, and a text's ids are the joined ids of its
-pieces.  Texts whose white space is less plain are given to the encoder whole.
+pieces.  Texts with runs of white space are given to the encoder whole.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -16,15 +15,20 @@ import numpy as np
 
 from llm.words import slices
 
-_UNUSUAL = re.compile(r"\s\s|[^\S \n]|\0")
-
-
 def cut_before_spaces(text: str) -> list[str]:
-    """Pieces that start at a single space or line break; the space stays with
-    the word behind it."""
-    if _UNUSUAL.search(text):
+    """Pieces that start at a space, which stays with the word behind it, or are a
+    line break."""
+    if "\0" in text:
         return [text]
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+    return pieces[not pieces[0]:len(pieces) - (not pieces[-1])]
+
+
+def touches_white_space(piece: str) -> bool:
+    """Whether a piece of ``cut_before_spaces`` may be part of a longer run of white
+    space, which an encoder takes together."""
+    return piece != "\n" and (not piece or piece[-1].isspace() or piece[:2].isspace()
+                              or piece[0].isspace() and piece[0] != " ")
 
 
 def cut_at_spaces(text: str) -> list[str]:
@@ -41,9 +45,11 @@ class PieceEncoder:
     """
 
     def __init__(self, cut: Callable[[str], list[str]],
-                 encode: Callable[[list[str]], list[bytes]], keep: int = 600_000):
-        self.cut, self.encode, self.keep = cut, encode, keep
-        self.known: dict[str, bytes] = {}
+                 encode: Callable[[list[str]], list[bytes]],
+                 unsafe: Callable[[str], bool] | None = None, keep: int = 600_000):
+        self.cut, self.encode, self.unsafe, self.keep = cut, encode, unsafe, keep
+        #: None for pieces that can't be encoded alone.
+        self.known: dict[str, bytes | None] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         cuts = [self.cut(t) if t else [] for t in texts]
@@ -51,7 +57,9 @@ class PieceEncoder:
         missing = list(set().union(*cuts).difference(known))
         room = self.keep - len(known)
         known.update(zip(missing, self.encode(missing), strict=True))
-        out = [b"".join(map(known.__getitem__, c)) for c in cuts]
+        if self.unsafe:
+            known.update(dict.fromkeys(filter(self.unsafe, missing)))
+        out = [self._ids(t, c) for t, c in zip(texts, cuts, strict=True)]
         for piece in missing:
             if room > 0 and len(piece) <= 16:
                 room -= 1
@@ -59,6 +67,10 @@ class PieceEncoder:
                 del known[piece]
         return out
 
+    def _ids(self, text: str | None, pieces: list[str]) -> bytes:
+        found = list(map(self.known.__getitem__, pieces))
+        return self.encode([text])[0] if None in found else b"".join(found)
+
     def batches(self, texts: list[str | None], most: int = 2_000_000) -> Iterator[bytes]:
         """The ids of each text, encoding about ``most`` characters at a time."""
         for a, b in slices([len(t or "") for t in texts], most):
@@ -84,7 +96,7 @@ def _joined(encode_batch: Callable, separator: str) -> Callable[[list[str]], lis
             out[i] = ids(e).tobytes()
         skip = set(alone)
         rest = [i for i in range(len(pieces)) if i not in skip]
-        groups = [rest[a:a + 2000] for a in range(0, len(rest), 2000)]
+        groups = [rest[a:a + 100] for a in range(0, len(rest), 100)]
         for group in groups:
             (text,) = encode_batch([separator.join([pieces[i] for i in group])])
             found = ids(text)
@@ -98,7 +110,8 @@ def _joined(encode_batch: Callable, separator: str) -> Callable[[list[str]], lis
     return encode
 
 
-def tokenizer_encoder(path: str, cut: Callable[[str], list[str]], separator: str) -> PieceEncoder:
+def tokenizer_encoder(path: str, cut: Callable[[str], list[str]], separator: str,
+                      unsafe: Callable[[str], bool] | None = None) -> PieceEncoder:
     """An encoder over a ``tokenizers`` file, loaded once per worker.  Special
     tokens in a text are ordinary text.
 
@@ -113,13 +126,13 @@ def tokenizer_encoder(path: str, cut: Callable[[str], list[str]], separator: str
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         _LOADED[path] = PieceEncoder(cut, _joined(
-            partial(tokenizer.encode_batch_fast, add_special_tokens=False), separator))
+            partial(tokenizer.encode_batch_fast, add_special_tokens=False), separator), unsafe)
     return _LOADED[path]
 
 
 def byte_level_encoder(path: str) -> PieceEncoder:
     """For byte-level BPE files, where white space is kept."""
-    return tokenizer_encoder(path, cut_before_spaces, "\n")
+    return tokenizer_encoder(path, cut_before_spaces, "\n", touches_white_space)
 
 
 def word_level_encoder(path: str) -> PieceEncoder:

@@ -28,6 +28,7 @@ from llm.words import slices
 DICTIONARY_DOCUMENTS, DICTIONARY_IDS = 400, 4096
 DICTIONARY_BYTES = 64 << 10
 BLOCK_CHARS = 4_000_000
+LEVEL = 1
 
 BLOCK_SCHEMA = ("part int, start_in_part bigint, first_doc_id bigint, last_doc_id bigint, "
                 "n_tokens bigint, id_type string, dictionary_sha256 string, doc_ids array<bigint>, "
@@ -63,8 +64,10 @@ def write(documents: DataFrame, folder: str, tokenizer_path: str, end_id: int,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer_path)
-        pack = zstandard.ZstdCompressor(
-            level=3, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None)
+        shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        if shared:
+            shared.precompute_compress(LEVEL)  # else each frame would prepare it anew
+        pack = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
