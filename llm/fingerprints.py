@@ -51,21 +51,39 @@ def as_text(sums: Column) -> Column:
     return F.concat_ws("", F.transform(sums, lambda s: F.lower(F.lpad(F.hex(s), 15, "0"))))
 
 
-def _centred(sums: Column) -> Column:
-    """Bit counts of a fingerprint less their mean, which is half the passages."""
-    counts = F.flatten(F.transform(F.slice(sums, VALUES + 1, COUNTERS), lambda s: F.array(*[
+def _bit_counts(sums: Column) -> Column:
+    """How often each counted hash bit was set."""
+    return F.flatten(F.transform(F.slice(sums, VALUES + 1, COUNTERS), lambda s: F.array(*[
         F.shiftright(s, 20 * k).bitwiseAND(F.lit((1 << 20) - 1)).cast("double") for k in range(3)])))
-    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-    return F.transform(counts, lambda c: c - total / F.lit(3.0 * COUNTERS))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated likeness (0 to 1) of two ``centred`` bit counts by their angle."""
-    def dot(x: Column, y: Column) -> Column:
-        return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
 
-    norm = F.sqrt(dot(a, a) * dot(b, b))
-    return F.when(norm > 0, F.least(F.greatest(dot(a, b) / norm, F.lit(0.0)), F.lit(1.0))).otherwise(0.0)
+
+def _product(a: Column, b: Column) -> Column:
+    return _total(F.zip_with(a, b, lambda x, y: x * y))
+
+
+def with_likeness(rows: DataFrame, sums: str, others: dict[str, str]) -> DataFrame:
+    """Add the estimated likeness (0 to 1) of the fingerprint ``sums`` to others, given
+    by column with the name of the result: the cosine of the bit counts, each less its
+    mean."""
+    names = [sums, *others]
+    rows = rows.withColumns({f"_c_{n}": _bit_counts(F.col(n)) for n in names})
+    rows = rows.withColumns({f"_t_{n}": _total(F.col(f"_c_{n}")) for n in names})
+
+    def centred(a: str, b: str) -> Column:
+        return (_product(F.col(f"_c_{a}"), F.col(f"_c_{b}"))
+                - F.col(f"_t_{a}") * F.col(f"_t_{b}") / (3 * COUNTERS))
+
+    rows = rows.withColumns({f"_n_{n}": centred(n, n) for n in names}
+                            | {f"_p_{n}": centred(sums, n) for n in others})
+    alike = {result: F.try_divide(F.col(f"_p_{n}"), F.sqrt(F.col(f"_n_{sums}") * F.col(f"_n_{n}")))
+             for n, result in others.items()}
+    return (rows.withColumns({r: F.greatest(F.least(F.coalesce(x, F.lit(0.0)), F.lit(1.0)), F.lit(0.0))
+                              for r, x in alike.items()})
+            .drop(*[c for c in rows.columns if c[:3] in ("_c_", "_t_", "_n_", "_p_")]))
 
 
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -105,15 +123,11 @@ def edited_fingerprints(documents: DataFrame) -> DataFrame:
              .withColumn("sums", fingerprint(F.col("text"))))
     half = F.expr("n_chars div 2")
     edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next_text", half))
-    return (with_next(texts, "doc_id", ["text", "sums"])
-            .withColumn("n_chars", F.length("text").cast("long"))
-            .select("doc_id", "n_chars", "sums", "next_sums", edited.alias("edited"))
-            .withColumn("edited_sums", fingerprint(F.col("edited")))
+    edited_rows = (with_next(texts, "doc_id", ["text", "sums"])
+                   .withColumn("n_chars", F.length("text").cast("long"))
+                   .select("doc_id", "n_chars", "sums", "next_sums", edited.alias("edited"))
+                   .withColumn("edited_sums", fingerprint(F.col("edited"))))
+    return (with_likeness(edited_rows, "sums", {"edited_sums": "near_edited", "next_sums": "near_next"})
             .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                     as_text(F.col("sums")).alias("fingerprint"),
-                    as_text(F.col("edited_sums")).alias("edited_fingerprint"),
-                    _centred(F.col("sums")).alias("own"), _centred(F.col("edited_sums")).alias("other"),
-                    _centred(F.col("next_sums")).alias("next"))
-            .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-                    likeness(F.col("own"), F.col("other")).alias("near_edited"),
-                    likeness(F.col("own"), F.col("next")).alias("near_next")))
+                    as_text(F.col("edited_sums")).alias("edited_fingerprint"), "near_edited", "near_next"))
