@@ -26,30 +26,34 @@ from llm.words import slices
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 #: One contraction in every word of ``state`` that still has a pair to merge.
+#: Positions are unique over all words, so one order serves them all.
 CONTRACT_SQL = """
+    WITH pairs AS MATERIALIZED (
+        SELECT t.word, t.pos, t.token, t.round, (m.rank << 32) + t.pos AS pair
+        FROM (SELECT *, lead(token) OVER w AS following, lead(word) OVER w AS next_word
+              FROM state WINDOW w AS (ORDER BY pos)) AS t
+        LEFT JOIN merges AS m
+        ON m.left_token = t.token AND m.right_token = t.following AND t.next_word = t.word
+    )
     SELECT word, pos, if(pair = best, pair >> 32, token) AS token, round + 1 AS round
     FROM (
-        SELECT *, lag(pair) OVER (PARTITION BY word ORDER BY pos) AS before,
-               min(pair) OVER (PARTITION BY word) AS best
-        FROM (
-            SELECT t.word, t.pos, t.token, t.round, (m.rank << 32) + t.pos AS pair
-            FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY pos) AS following
-                  FROM state) AS t
-            LEFT JOIN merges AS m ON m.left_token = t.token AND m.right_token = t.following
-        )
+        SELECT pairs.*, best, lag(pair) OVER (ORDER BY pos) AS before
+        FROM pairs
+        JOIN (SELECT word, min(pair) AS best FROM pairs GROUP BY word HAVING best IS NOT NULL)
+        USING (word)
     )
-    WHERE best IS NOT NULL AND before IS DISTINCT FROM best
+    WHERE before IS DISTINCT FROM best
 """
 
 ENCODE_SQL = f"""
     WITH RECURSIVE state AS (
         SELECT word, pos, token, 0 AS round FROM word_bytes
         UNION ALL
-        {CONTRACT_SQL}
+        ({CONTRACT_SQL})
     )
-    SELECT word, token FROM state
-    QUALIFY round = max(round) OVER (PARTITION BY word)
-    ORDER BY word, pos
+    SELECT word, token
+    FROM state JOIN (SELECT word, max(round) AS round FROM state GROUP BY word) USING (word, round)
+    ORDER BY pos
 """
 
 DECODE_SQL = """
@@ -71,10 +75,12 @@ class BytePairs:
         merges = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                            for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks])
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._table("merges", left_token=merges[:, 0], right_token=merges[:, 1], rank=merges[:, 2])
         self._table("vocabulary", token=list(ranks.values()), hex=[t.hex() for t in ranks])
         self.pattern = regex.compile(SPLIT_PATTERN)
+        self.encoder = PieceEncoder(cut_before_spaces, self.encode_pieces, touches_white_space,
+                                    keep=400_000)
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("new_rows", pa.table(columns))
@@ -85,7 +91,7 @@ class BytePairs:
         sizes = np.array([len(w) for w in words])
         data = np.frombuffer(b"".join(words), dtype=np.uint8)
         self._table("word_bytes", word=np.repeat(np.arange(len(words)), sizes),
-                    pos=np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes),
+                    pos=np.arange(len(data)),
                     token=self.byte_ids[data])
 
     def _long_word(self, word: bytes) -> bytes:
@@ -117,7 +123,9 @@ class BytePairs:
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         matches = [self.pattern.findall(p) for p in pieces]
-        ids = self.encode_words(list(set(chain.from_iterable(matches))))
+        words = set(chain.from_iterable(matches))
+        ids = {w: i for w in words if (i := self.encoder.known.get(w)) is not None}
+        ids |= self.encode_words(list(words.difference(ids)))
         return [b"".join([ids[w] for w in m]) for m in matches]
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
@@ -133,13 +141,12 @@ class BytePairs:
         return out
 
 
-_LOADED: dict[str, tuple[BytePairs, PieceEncoder]] = {}
+_LOADED: dict[str, BytePairs] = {}
 
 
-def _load(path: str) -> tuple[BytePairs, PieceEncoder]:
+def _load(path: str) -> BytePairs:
     if path not in _LOADED:
-        pairs = BytePairs(path)
-        _LOADED[path] = pairs, PieceEncoder(cut_before_spaces, pairs.encode_pieces, touches_white_space)
+        _LOADED[path] = BytePairs(path)
     return _LOADED[path]
 
 
@@ -148,10 +155,10 @@ def encode(texts: DataFrame, ranks_path: str, text: str = "text", key: str = "do
     the ranks of a tiktoken file, without special tokens.  A null or empty text
     has no ids.  ``ranks_path`` is read on every machine."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _load(ranks_path)[1]
+        encoder = _load(ranks_path).encoder
         for batch in batches:
             values = batch.column(1).to_pylist()
-            for a, b in slices([len(t or "") for t in values], 4_000_000):
+            for a, b in slices([len(t or "") for t in values], 2_000_000):
                 found = encoder(values[a:b])
                 offsets = np.cumsum([0, *(len(i) // 4 for i in found)]).astype("i4")
                 ids = np.frombuffer(b"".join(found), dtype="<i4")
@@ -168,11 +175,11 @@ def decode(rows: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:
     rows = rows.drop("decoded")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _load(ranks_path)[0]
+        pairs = _load(ranks_path)
         for batch in batches:
             column = batch.column(batch.schema.get_field_index(ids))
             sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            for a, b in slices(sizes.tolist(), 1_000_000):
+            for a, b in slices(sizes.tolist(), 500_000):
                 values = column[a:b].flatten().to_numpy(zero_copy_only=False)
                 data = pairs.decode(values, sizes[a:b])
                 yield pa.record_batch([*batch.slice(a, b - a).columns, pa.array(data, pa.binary())],
