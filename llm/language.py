@@ -119,7 +119,7 @@ def count_sequences(labelled: DataFrame, language: str = "lang") -> DataFrame:
             table = batch.to_pandas()
             for name, texts in table.groupby("language").text:
                 values = texts.tolist()
-                for a, b in slices([len(t) for t in values], 4_000_000):
+                for a, b in slices([len(t) for t in values], 1_500_000):
                     found, counts = np.unique(packed_sequences(values[a:b])[0], return_counts=True)
                     yield pa.record_batch([pa.array([name] * len(found)), pa.array(found.view("i8")),
                                            pa.array(counts)], ["language", "sequence", "n"])
@@ -201,6 +201,7 @@ def identify(documents: DataFrame, model: LanguageModel, language: str = "langua
         for texts in batches:
             yield shared.value.predict(texts.tolist())
 
-    return (documents.withColumn("_found", found("text"))
+    # Not to be run again by a filter on the result.
+    return (documents.withColumn("_found", found.asNondeterministic()("text"))
             .withColumns({language: F.col("_found.language"), score: F.col("_found.score"),
                           rejected: F.col("_found.rejected")}).drop("_found"))

@@ -46,7 +46,7 @@ class PieceEncoder:
 
     def __init__(self, cut: Callable[[str], list[str]],
                  encode: Callable[[list[str]], list[bytes]],
-                 unsafe: Callable[[str], bool] | None = None, keep: int = 600_000):
+                 unsafe: Callable[[str], bool] | None = None, keep: int = 400_000):
         self.cut, self.encode, self.unsafe, self.keep = cut, encode, unsafe, keep
         #: None for pieces that can't be encoded alone.
         self.known: dict[str, bytes | None] = {}

@@ -80,7 +80,8 @@ def score(documents: DataFrame, model: QualityModel, column: str = "quality_scor
         for texts in batches:
             yield pd.Series(shared.value.score(texts.tolist()))
 
-    return documents.withColumn(column, probability("text"))
+    # Not to be run again by a filter on the score.
+    return documents.withColumn(column, probability.asNondeterministic()("text"))
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> QualityModel:

@@ -28,7 +28,7 @@ from llm.words import Words, _run_hashes, hash_words, slices
 WINDOW = 50
 #: Suffixes per group, and characters of text looked at together.
 GROUP_SUFFIXES = 1_000_000
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 4_000_000
 #: A word is frequent if it makes up this share of a batch; the most frequent such
 #: words are sent to all tasks.
 FREQUENT_SHARE, MOST_FREQUENT = 1 / 500, 1000
