@@ -80,9 +80,11 @@ class PieceEncoder:
 _LOADED: dict[str, PieceEncoder] = {}
 
 
-def _joined(encode_batch: Callable, separator: str) -> Callable[[list[str]], list[bytes]]:
+def _joined(encode_batch: Callable, separator: str,
+            unsafe: Callable[[str], bool] | None) -> Callable[[list[str]], list[bytes]]:
     """Encode many short pieces as a few texts, cut again where the id of the
-    separator stands.  Pieces that hold the separator are encoded alone."""
+    separator stands.  Pieces that hold the separator or may merge with it are
+    encoded alone."""
     (mark,) = encode_batch([separator])[0].ids
 
     def ids(text) -> np.ndarray:
@@ -90,7 +92,8 @@ def _joined(encode_batch: Callable, separator: str) -> Callable[[list[str]], lis
 
     def encode(pieces: list[str]) -> list[bytes]:
         sign = separator.strip(" ")
-        alone = [i for i, p in enumerate(pieces) if sign in p or len(p) > 1000]
+        alone = [i for i, p in enumerate(pieces) if sign in p or len(p) > 1000
+                 or unsafe and unsafe(p)]
         out: list[bytes] = list(pieces)
         for i, e in zip(alone, encode_batch([pieces[i] for i in alone]), strict=True):
             out[i] = ids(e).tobytes()
@@ -126,7 +129,7 @@ def tokenizer_encoder(path: str, cut: Callable[[str], list[str]], separator: str
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         _LOADED[path] = PieceEncoder(cut, _joined(
-            partial(tokenizer.encode_batch_fast, add_special_tokens=False), separator), unsafe)
+            partial(tokenizer.encode_batch_fast, add_special_tokens=False), separator, unsafe), unsafe)
     return _LOADED[path]
 
 
