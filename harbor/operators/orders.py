@@ -240,8 +240,9 @@ class CoreOrderStore:
         order_id in two different cleaned rows.
         """
         log = self.log().select(F.col("batch").alias(batch_col))
-        pending = staging.join(F.broadcast(log), on=batch_col, how="left_anti") \
-            if self._log_is_small() else staging.join(log, on=batch_col, how="left_anti")
+        pending = staging.join(log, on=batch_col, how="left_anti")
+        if pending.isEmpty():
+            return 0
         commit = (max(self.commits()) + 1) if self.commits() else 0
         rows_path = f"{self.path}/rows/commit={commit}"
         if quarantine_path:
@@ -268,9 +269,6 @@ class CoreOrderStore:
                 self.compact()
         return n
 
-    def _log_is_small(self, limit: int = 1_000_000) -> bool:
-        return self.log().limit(limit + 1).count() <= limit
-
 
 _ROWS_SCHEMA = (
     "order_id string, customer_id string, order_date date, order_status string, "

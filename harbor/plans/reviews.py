@@ -116,15 +116,13 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     Prediction: 1 if a positive keyword occurs, else 3 if a negative one
     occurs, else 2.
     """
-    clean = review_text_clean(spark, data_dir)
-    toks = F.split("processed_summary", " ")
+    toks = without_stop_words(tokens(F.col("summary")))
     def has(words):
         return F.exists(toks, lambda t: t.isin(list(words)))
 
     pred = F.when(has(STAND_IN_POSITIVE), 1).when(has(STAND_IN_NEGATIVE), 3).otherwise(2)
-    labels = sentiment_labels(spark, data_dir)
-    pairs = labels.join(clean.select("review_id", pred.alias("prediction")), "review_id") \
-        .select(F.col("sentiment_label").alias("label"), "prediction")
+    pairs = X.distinct_reviews(_reviews(spark, data_dir)).select(
+        X.sentiment_class(X.sentiment(F.col("rate"))).alias("label"), pred.alias("prediction"))
     return K.weighted_metrics(pairs)
 
 

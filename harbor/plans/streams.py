@@ -24,19 +24,20 @@ from harbor.streaming.requests import (RequestScoringStream, monitoring_counts,
 
 def core_orders_stream_upsert(spark: SparkSession, data_dir: str,
                               max_files_per_trigger: int | None = None,
-                              source_complete: bool = True) -> DataFrame:
+                              source_complete: bool = False) -> DataFrame:
     """Core orders kept current from staged orders read as a stream.
 
     Same upsert rule and result as the batch load; rows failing the
     not-null checks go to the stream's quarantine folder.  A load batch is
-    applied once a newer batch has arrived; the newest one waits for the
-    next run unless ``source_complete`` says no more of its rows will come.
+    committed once a newer batch has arrived.  The rows that have come of the
+    newest one are in the result, but it stays open for the next run unless
+    ``source_complete`` says no more of its rows will come.
     """
     folder = state_dir(spark, "core_orders_stream", data_dir)
     job = CoreOrderStream(spark, CoreOrderStore(spark, folder + "/store"), folder)
     job.run(read_table_stream(spark, data_dir, "staging_orders", max_files_per_trigger),
             source_complete=source_complete)
-    return job.store.current().select(*CORE_TABLE_COLUMNS)
+    return job.current().select(*CORE_TABLE_COLUMNS)
 
 
 def city_gmv_stream_totals(spark: SparkSession, data_dir: str,

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from harbor.operators.orders import STAGING_COLUMNS, CoreOrderStore
+from harbor.operators.orders import STAGING_COLUMNS, CoreOrderStore, fold_core_rows
+from harbor.session import run_dir
 from harbor.sources.tables import SCHEMAS
 from harbor.streaming.runner import run_foreach_batch
 
@@ -71,9 +72,18 @@ class CoreOrderStream:
         return self.store.apply(self._open_rows().drop("epoch"), batch_col=self.batch_col,
                                 quarantine_path=self.quarantine)
 
+    def current(self) -> DataFrame:
+        """The core orders with the rows that have arrived of the batch still open.
+
+        That batch isn't committed: the next run completes it."""
+        ahead = CoreOrderStore(self.spark, run_dir(self.spark, "open-orders"))
+        if not ahead.apply(self._open_rows().drop("epoch"), batch_col=self.batch_col):
+            return self.store.current()
+        return fold_core_rows(self.store.committed_rows().unionByName(ahead.committed_rows()))
+
     def run(self, stream: DataFrame, processing_time: str | None = None,
-            source_complete: bool = True):
-        """Run the stream; with ``source_complete`` the batches left open are applied at the end."""
+            source_complete: bool = False):
+        """Run the stream; with ``source_complete`` the batches left open are committed at the end."""
         query = run_foreach_batch(stream, self.handle, self.folder + "/checkpoint",
                                   "core_orders_stream", processing_time)
         if source_complete and not processing_time:

@@ -100,17 +100,16 @@ def test_core_orders_stream_many_batches_and_restart(spark, sf0001, fresh_worksp
     # the first run sees only part of the table and leaves its newest batch open
     folder = os.path.join(data, "state")
     job = CoreOrderStream(spark, CoreOrderStore(spark, folder + "/store"), folder)
-    job.run(read_table_stream(spark, data, "staging_orders", max_files_per_trigger=1),
-            source_complete=False)
+    job.run(read_table_stream(spark, data, "staging_orders", max_files_per_trigger=1))
     assert job._open_rows().count() > 0
     _release(paths[3:], data)
     _stamp(paths)
     job.run(read_table_stream(spark, data, "staging_orders", max_files_per_trigger=1))
     want = W.core_orders_upsert(spark, data)
-    _same_rows(job.store.current().select(*CORE_TABLE_COLUMNS), want)
+    _same_rows(job.current().select(*CORE_TABLE_COLUMNS), want)
     # rerunning with nothing new changes nothing
     job.run(read_table_stream(spark, data, "staging_orders", max_files_per_trigger=1))
-    _same_rows(job.store.current().select(*CORE_TABLE_COLUMNS), want)
+    _same_rows(job.current().select(*CORE_TABLE_COLUMNS), want)
     assert spark.read.parquet(folder + "/late").count() == 0
 
 
