@@ -102,13 +102,13 @@ def plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer_path: str, end_id: int,
-                     capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+                     capacity: int = SEQUENCE_TOKENS, keep: int = 400_000) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document (null text: empty)
     with ``end_id`` behind it: doc_id, piece, start, length, ids_crc32."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_level_encoder(tokenizer_path)
+        encoder = word_level_encoder(tokenizer_path, keep)
         for batch in batches:
             rows = []
             for doc_id, ids in zip(batch.column(0).to_pylist(),
@@ -169,9 +169,12 @@ def place(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shares: int = 256)
 
 
 def pack(documents: DataFrame, tokenizer_path: str, end_id: int,
-         capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Tokenize the documents once, store the pieces and give each its place."""
+         capacity: int = SEQUENCE_TOKENS, keep: int = 400_000) -> DataFrame:
+    """Tokenize the documents once, store the pieces and give each its place.
+
+    ``keep`` words are remembered by each worker: fewer take less memory, which stays
+    in use after this job, and more time."""
     spark = documents.sparkSession
     folder = run_dir(spark, "packing")
-    tokenized_pieces(documents, tokenizer_path, end_id, capacity).write.parquet(folder)
+    tokenized_pieces(documents, tokenizer_path, end_id, capacity, keep).write.parquet(folder)
     return place(spark.read.parquet(folder), capacity)

@@ -138,6 +138,9 @@ def byte_level_encoder(path: str) -> PieceEncoder:
     return tokenizer_encoder(path, cut_before_spaces, "\n", touches_white_space)
 
 
-def word_level_encoder(path: str) -> PieceEncoder:
-    """For files whose tokenizer drops white space and marks word ends."""
-    return tokenizer_encoder(path, cut_at_spaces, " \x01 ")
+def word_level_encoder(path: str, keep: int = 400_000) -> PieceEncoder:
+    """For files whose tokenizer drops white space and marks word ends; ``keep``
+    pieces are remembered at most."""
+    encoder = tokenizer_encoder(path, cut_at_spaces, " \x01 ")
+    encoder.keep = keep
+    return encoder
