@@ -42,7 +42,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the texts and give each piece its place in a training sequence."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(docs, path, end_id=1)
+    # The workers go on to other stages, so they keep little.
+    return packing.pack(docs, path, end_id=1, keep=100_000)
 
 
 STAGES = [
