@@ -4,7 +4,7 @@ A table key combines one short group of minima from a left collection with one
 from a right collection.  ``GROUPS`` groups a side give GROUPS**2 tables from only
 2 * GROUPS * GROUP_HASHES hash functions.  Texts that meet in a table are
 compared by their full sets.  At a similarity of 0.8 a pair is missed by all tables
-with a probability of 0.6 %, at 0.9 with 0.006 %.
+with a probability of 0.04 %, at 0.9 with 0.00003 %.
 
 Equal sets are one node.  In each bucket all texts are first compared with the
 lowest one, which joins nearly every group of copies.  Texts that are then still
@@ -26,7 +26,7 @@ from harbor.session import run_dir
 from llm.components import components
 from llm.words import mix, shingle_sets, slices
 
-GROUPS = 8
+GROUPS = 12
 GROUP_HASHES = 3
 TILE_DOCUMENTS = 200
 

@@ -106,6 +106,16 @@ def test_near_duplicates_match_all_pairs(documents):
         i: (lowest[i], len(sets[i]), lowest[i] == i) for i in sets}
 
 
+def test_pairs_at_the_threshold_share_a_table():
+    """Pairs of made-up sets with 80 of 100 values in common."""
+    pairs = 5000
+    values = np.random.default_rng(5).integers(0, 1 << 63, (pairs, 100), dtype=np.uint64)
+    starts = np.arange(pairs + 1) * 90
+    a, b = (minhash.minima_groups(v.ravel(), starts) for v in (values[:, :90], values[:, 10:]))
+    same = (a == b).reshape(pairs, 2, minhash.GROUPS).any(axis=2)
+    assert (~same.all(axis=1)).sum() <= 10
+
+
 def test_repeated_passages_match_plain_search(documents):
     first, want = {}, {}
     for r in sorted(documents.collect()):
