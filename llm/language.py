@@ -1,29 +1,33 @@
 """Language identification with character language models.
 
 For each language an interpolated Kneser-Ney model of four-character sequences
-is estimated from the counts of all labelled texts.  The models of all languages
-share sorted arrays of packed sequences, searched for whole batches at once.  A
-text gets the language that codes its characters in the fewest bits each; it is
-rejected where even those are far more than texts of that language need.
+is estimated from the counts of all labelled texts.  Spark aggregates the counts
+and sorts them; they are kept in files of sorted arrays that every machine maps
+into memory, so no sequence is left out and neither the driver nor a worker holds
+them all.  A text gets the language that codes its characters in the fewest bits
+each; it is rejected where even those are far more than texts of that language need.
 """
 
 from __future__ import annotations
 
+import os
+import tempfile
+import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harbor.session import run_dir
 from llm.words import slices
 
 ORDER = 4
 DISCOUNT = 0.75
-#: Most frequent sequences kept; this bounds the model's size.
-MOST_SEQUENCES = 400_000
 NO_LANGUAGE = "und"
 
 _LETTERS = np.array([chr(i).isalpha() for i in range(1 << 16)])
@@ -58,34 +62,56 @@ def packed_sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class LanguageModel:
-    """Sorted sequences per order with log probabilities (columns: languages), and
-    sorted contexts with the log weight that each leaves to the shorter order."""
+    """Counts of sequences and of their contexts, in files that Spark gives to every
+    machine.
+
+    The files hold one row per language and key: ``keys``, ``owners`` (index of the
+    language) and two ``values``.  Table 2 * order has the sequences of order + 1
+    characters with their discounted count; table 2 * order + 1 has their contexts
+    with the share left to shorter sequences and one over the total.  ``bounds``
+    says where each table starts; its rows are sorted by key.
+    """
 
     languages: list[str]
-    sequences: list[np.ndarray]
-    logs: list[np.ndarray]
-    contexts: list[np.ndarray]
-    rests: list[np.ndarray]
-    limits: np.ndarray
-
-    def _logs(self, order: int, packed: np.ndarray) -> np.ndarray:
-        known = self.sequences[order]
-        at = np.minimum(np.searchsorted(known, packed), len(known) - 1)
-        out = self.logs[order][at]
-        missing = np.flatnonzero(known[at] != packed)
-        if len(missing):
-            if order == 0:
-                out[missing] = self.rests[0]
-            else:
-                rare = packed[missing]
-                out[missing] = self._rest(order, rare >> np.uint64(16)) + self._logs(
-                    order - 1, rare & np.uint64((1 << 16 * order) - 1))
-        return out
+    files: dict[str, str]
+    bounds: np.ndarray
+    symbols: int = 1
+    limits: np.ndarray | None = None
+    _maps: dict[str, np.ndarray] = field(default_factory=dict)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_maps": {}}
+
+    def column(self, name: str, table: int) -> np.ndarray:
+        if name not in self._maps:
+            data = np.memmap(SparkFiles.get(self.files[name]), dtype=_COLUMNS[name], mode="r")
+            self._maps[name] = data.reshape(-1, 2) if name == "values" else data
+        return self._maps[name][self.bounds[table]:self.bounds[table + 1]]
 
-    def _rest(self, order: int, context: np.ndarray) -> np.ndarray:
-        known = self.contexts[order]
-        at = np.minimum(np.searchsorted(known, context), len(known) - 1)
-        return np.where((known[at] == context)[:, None], self.rests[order][at], np.float32(0))
+    def _rows(self, table: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index in ``wanted``, language and values of every row with a wanted key."""
+        keys, wanted = self.column("keys", table), wanted.view("i8")
+        first = np.searchsorted(keys, wanted)
+        n = np.searchsorted(keys, wanted, "right") - first
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.repeat(np.arange(len(wanted)), n), self.column("owners", table)[at], self.column("values", table)[at]
+
+    def chances(self, packed: np.ndarray, order: int = ORDER - 1) -> np.ndarray:
+        """Probability of the last character of each distinct sequence after the
+        others, per language."""
+        if order < 0:
+            return np.full((len(packed), len(self.languages)), 1 / self.symbols)
+        shorter, place = np.unique(packed & np.uint64((1 << 16 * order) - 1), return_inverse=True)
+        out = self.chances(shorter, order - 1)[place]
+        contexts, place = np.unique(packed >> np.uint64(16), return_inverse=True)
+        rest = np.ones((len(contexts), len(self.languages)))
+        each = np.zeros_like(rest)
+        at, owner, values = self._rows(2 * order + 1, contexts)
+        rest[at, owner], each[at, owner] = values[:, 0], values[:, 1]
+        out *= rest[place]
+        at, owner, values = self._rows(2 * order, packed)
+        out[at, owner] += values[:, 0] * each[place[at], owner]
+        return out
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """Per text ``language`` (``und`` without a letter), ``score`` (0 to 1) and
@@ -97,7 +123,9 @@ class LanguageModel:
             full = sizes > 0
             bits = np.full((b - a, len(self.languages)), np.inf)
             if full.any():
-                sums = np.add.reduceat(self._logs(ORDER - 1, packed), starts[:-1][full], axis=0)
+                known, place = np.unique(packed, return_inverse=True)
+                logs = np.log(self.chances(known)).astype(np.float32)
+                sums = np.add.reduceat(logs[place], starts[:-1][full], axis=0)
                 bits[full] = -sums / sizes[full, None]
             best = bits.argmin(axis=1)
             least = bits[np.arange(b - a), best]
@@ -112,6 +140,9 @@ class LanguageModel:
                              "rejected": np.asarray(rejected, dtype=bool)})
 
 
+_COLUMNS = {"keys": "<i8", "owners": "<i4", "values": "<f4"}
+
+
 def count_sequences(labelled: DataFrame, language: str = "lang") -> DataFrame:
     """How often each packed sequence occurs in all texts of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,72 +160,93 @@ def count_sequences(labelled: DataFrame, language: str = "lang") -> DataFrame:
             .groupBy("language", "sequence").agg(F.sum("n").alias("n")))
 
 
-def _by_group(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorted distinct keys with the sums of the values."""
-    found, place = np.unique(keys, return_inverse=True)
-    return found, *(np.bincount(place, v, len(found)) for v in values)
+def _tables(counts: DataFrame) -> DataFrame:
+    """The rows of all tables of a model."""
+    out = None
+    for order in range(ORDER - 1, -1, -1):
+        if order < ORDER - 1:
+            # Shorter sequences count the different characters seen before them.
+            low = F.col("sequence").bitwiseAND(F.lit((1 << 16 * (order + 1)) - 1))
+            counts = counts.groupBy("language", low.alias("sequence")).agg(F.count("*").alias("n"))
+        own = counts.select(F.lit(2 * order).alias("table"), "language", F.col("sequence").alias("key"),
+                            (F.col("n") - DISCOUNT).alias("a"), F.lit(0.0).alias("b"))
+        contexts = (counts.groupBy("language", F.shiftrightunsigned("sequence", 16).alias("key"))
+                    .agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+                    .select(F.lit(2 * order + 1).alias("table"), "language", "key",
+                            (DISCOUNT * F.col("kinds") / F.col("total")).alias("a"), (1 / F.col("total")).alias("b")))
+        rows = own.union(contexts)
+        out = rows if out is None else out.union(rows)
+    return out
 
 
-def estimate(counts: pd.DataFrame) -> LanguageModel:
-    """Kneser-Ney models from rows of language, sequence and n."""
-    languages = sorted(counts.language.unique())
-    if not languages:
-        raise ValueError("no labelled text to learn a language from")
-    grams = [{} for _ in range(ORDER)]
-    for name in languages:
-        rows = counts[counts.language == name]
-        keys, n = _by_group(rows.sequence.to_numpy().view("u8"), rows.n.to_numpy(dtype=float))
-        grams[ORDER - 1][name] = keys, n
-        for order in range(ORDER - 2, -1, -1):
-            # Shorter sequences count the different characters seen before them.
-            keys, n = _by_group(keys & np.uint64((1 << 16 * (order + 1)) - 1), np.ones(len(keys)))
-            grams[order][name] = keys, n
-    model = LanguageModel(languages, [], [], [], [], np.zeros(len(languages)))
-    symbols = len(np.unique(np.concatenate([grams[0][name][0] for name in languages]))) + 1
-    for order in range(ORDER):
-        union = np.unique(np.concatenate([grams[order][name][0] for name in languages]))
-        contexts = np.unique(union >> np.uint64(16))
-        logs = np.zeros((len(union), len(languages)), dtype=np.float32)
-        rests = np.zeros((len(contexts), len(languages)), dtype=np.float32)
-        for column, name in enumerate(languages):
-            keys, n = grams[order][name]
-            seen, total, kinds = _by_group(keys >> np.uint64(16), n, np.ones(len(keys)))
-            rest = np.ones(len(contexts))
-            rest[np.searchsorted(contexts, seen)] = DISCOUNT * kinds / total
-            totals = np.ones(len(contexts))
-            totals[np.searchsorted(contexts, seen)] = total
-            own = np.zeros(len(union))
-            own[np.searchsorted(union, keys)] = np.maximum(n - DISCOUNT, 0)
-            at = np.searchsorted(contexts, union >> np.uint64(16))
-            if order:
-                lower = np.exp(model._logs(order - 1, union & np.uint64((1 << 16 * order) - 1))[:, column])
-            else:
-                lower = np.full(len(union), 1 / symbols)
-            logs[:, column] = np.log(own / totals[at] + rest[at] * lower)
-            rests[:, column] = np.log(rest)
-        model.sequences.append(union)
-        model.logs.append(logs)
-        model.contexts.append(contexts)
-        model.rests.append(rests if order else rests[0] - np.log(symbols))
-    for column, name in enumerate(languages):
-        keys, n = grams[ORDER - 1][name]
-        usual = -(model._logs(ORDER - 1, keys)[:, column] * n).sum() / n.sum()
-        # Halfway from what the language's own texts need to knowing nothing.
-        model.limits[column] = (usual + np.log(symbols)) / 2
-    return model
+def _store(tables: DataFrame, languages: list[str]) -> LanguageModel:
+    """Write the sorted rows to files, a batch at a time, and hand the files out."""
+    index = {name: i for i, name in enumerate(languages)}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pandas()
+            sizes = np.bincount(rows.table, minlength=2 * ORDER)
+            yield pa.record_batch(
+                [pa.array([sizes.tolist()], pa.list_(pa.int64())), pa.array([rows.key.to_numpy("<i8").tobytes()]),
+                 pa.array([rows.language.map(index).to_numpy("<i4").tobytes()]),
+                 pa.array([rows[["a", "b"]].to_numpy("<f4").tobytes(order="C")])], ["sizes", *_COLUMNS])
+
+    packed = tables.orderBy("table", "key", "language").mapInArrow(
+        run, "sizes array<bigint>, keys binary, owners binary, values binary")
+    folder, tag = tempfile.mkdtemp(prefix="language-model-"), uuid.uuid4().hex
+    files = {name: f"{tag}.{name}" for name in _COLUMNS}
+    sizes = np.zeros(2 * ORDER, dtype=np.int64)
+    out = {name: open(os.path.join(folder, file), "wb") for name, file in files.items()}
+    for row in packed.toLocalIterator():
+        sizes += row.sizes
+        for name, file in out.items():
+            file.write(row[name])
+    for file in out.values():
+        file.close()
+        tables.sparkSession.sparkContext.addFile(file.name)
+    return LanguageModel(languages, files, np.concatenate(([0], np.cumsum(sizes))))
+
+
+def _usual_bits(counts: DataFrame, model: LanguageModel) -> dict[str, float]:
+    """Per language the mean that its own texts need for a character."""
+    shared = counts.sparkSession.sparkContext.broadcast(model)  # names of files only
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = {name: i for i, name in enumerate(shared.value.languages)}
+        for batch in batches:
+            rows = batch.to_pandas()
+            known, place = np.unique(rows.sequence.to_numpy().view("u8"), return_inverse=True)
+            rows["bits"] = -np.log(shared.value.chances(known)[place, rows.language.map(index)]) * rows.n
+            sums = rows.groupby("language", as_index=False)[["bits", "n"]].sum()
+            yield pa.RecordBatch.from_pandas(sums, preserve_index=False)
+
+    rows = (counts.mapInArrow(run, "language string, bits double, n bigint")
+            .groupBy("language").agg((F.sum("bits") / F.sum("n")).alias("bits")).collect())
+    return {r.language: r.bits for r in rows}
 
 
 def fit(labelled: DataFrame, language: str = "lang") -> LanguageModel:
     """Estimate the models from all rows with a text and a language."""
-    counts = count_sequences(labelled, language)
-    return estimate(counts.orderBy(F.desc("n"), "language", "sequence").limit(MOST_SEQUENCES).toPandas())
+    spark, folder = labelled.sparkSession, run_dir(labelled.sparkSession, "language-counts")
+    count_sequences(labelled, language).write.parquet(folder)
+    counts = spark.read.parquet(folder)
+    languages = sorted(r.language for r in counts.select("language").distinct().collect())
+    if not languages:
+        raise ValueError("no labelled text to learn a language from")
+    model = _store(_tables(counts), languages)
+    model.symbols = len(np.unique(model.column("keys", 0))) + 1
+    usual = _usual_bits(counts, model)
+    # Halfway from what the language's own texts need to knowing nothing.
+    model.limits = np.array([(usual[name] + np.log(model.symbols)) / 2 for name in languages])
+    return model
 
 
 def identify(documents: DataFrame, model: LanguageModel, language: str = "language",
              score: str = "language_score", rejected: str = "language_rejected") -> DataFrame:
     """The documents with the language of each text, its score and whether the
     text resembles none.  Texts without a letter (null ones too) are ``und``."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # bounded: see above
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # names of files only
 
     @F.pandas_udf("language string, score double, rejected boolean")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -176,6 +176,16 @@ def test_classifiers_on_held_out_texts(spark):
     assert model.hits("a nastyward b")[0][2] is False  # one edit away
 
 
+def test_rare_language_beside_a_large_one(spark):
+    """Made-up texts: one language has half a million different sequences."""
+    draw = random.Random(4)
+    large = ["".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(5000)) for _ in range(100)]
+    frame = spark.createDataFrame([(t, "aa") for t in large] + [("some rare words", "zz")], "text string, lang string")
+    model = language.fit(frame)
+    assert model.languages == ["aa", "zz"]
+    assert model.predict(["rare words", large[0]]).language.tolist() == ["zz", "aa"]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(empty).count() == 0
