@@ -1,19 +1,19 @@
 """Toxicity from listed terms, their misspellings and the words around them.
 
-The lexicon is learnt: word beginnings that mark toxic examples.  For each longer
-entry a Levenshtein automaton accepts what one edit makes of it.  The union of
-these languages is held in one trie, which is run over each text once.  A hit
-counts as quoted where quotation marks or words of reporting stand near it.
-Counts of hits are calibrated to a probability on other labelled texts.
+The lexicon is learnt: word beginnings that mark toxic examples.  It is held in one
+trie, over which a Levenshtein automaton is walked for each word: it accepts what
+one edit, with any character, makes of an entry.  White space parts words, so an
+edit doesn't bring it in.  A hit counts as quoted where quotation marks or words of
+reporting stand near it.  Counts of hits are calibrated to a probability on other
+labelled texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -25,10 +25,18 @@ from llm.samples import labelled_texts
 
 #: Characters on each side of a hit that may show a quotation.
 WINDOW = 60
-FUZZY_LENGTH = 6
+#: Misspellings of shorter entries are weighed apart: they resemble more other words.
+LONG = 6
+#: Words whose hits a worker remembers, and the longest of them.
+REMEMBERED, REMEMBERED_LENGTH = 200_000, 40
 REPORTING = regex.compile(
     r"[\"“”„«»‘’]|\b(?:said|says|quote[ds]?|called|wrote|reported|sagte|schrieb|dijo|escribió|dit|écrit)\b")
 _WORD = regex.compile(r"\p{L}+")
+_PIECE = regex.compile(r"\S+")
+#: Where an entry may begin: not inside a word, and with a letter among the first two
+#: characters, as one edit can't replace both.
+_START = regex.compile(r"(?<!\p{L})(?=.?\p{L})", regex.DOTALL)
+_ENDS = regex.compile(r"^\P{L}+|\P{L}+$")
 
 
 def _beginnings(text: str, shortest: int = 3) -> set[str]:
@@ -74,77 +82,130 @@ def learn_lexicon(examples: list[tuple[str, int]], support: int = 3) -> list[str
     return sorted(lexicon)
 
 
-def one_edit(word: str, letters: str) -> set[str]:
-    """The language of the Levenshtein automaton of distance one, less the word."""
-    cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
-    return ({a + b[1:] for a, b in cuts if b} | {a + c + b[1:] for a, b in cuts if b for c in letters}
-            | {a + c + b for a, b in cuts for c in letters}
-            | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1}) - {word}
+def build_trie(lexicon: list[str]) -> dict:
+    """Nested dicts by character; the empty string leads to the entry's length."""
+    root: dict = {}
+    for entry in lexicon:
+        node = root
+        for c in entry:
+            node = node.setdefault(c, {})
+        node[""] = len(entry)
+    return root
+
+
+def accepted(trie: dict, word: str, start: int) -> set[tuple[int, int, int]]:
+    """(edits, end, length of the entry) of all entries that ``word`` has at ``start``
+    with at most one character changed, added, left out or swapped with the next."""
+    found = set()
+    states = [(trie, start, 0)]
+    while states:
+        node, at, edits = states.pop()
+        if "" in node:
+            found.add((edits, at, node[""]))
+        c = word[at:at + 1]
+        if c and c in node:
+            states.append((node[c], at + 1, edits))
+        if edits:
+            continue
+        if c:
+            states.append((node, at + 1, 1))
+            after = word[at + 1:at + 2]
+            if after and after != c and c in node.get(after, ()):
+                states.append((node[after][c], at + 2, 1))
+        for letter, child in node.items():
+            if letter and letter != c:
+                states.append((child, at, 1))
+                if c:
+                    states.append((child, at + 1, 1))
+    return found
 
 
 @dataclass
 class ToxicityModel:
-    #: Accepted word beginnings; True where the spelling is the lexicon's own.
-    spellings: dict[str, bool]
+    lexicon: list[str]
+    #: Spellings one edit away from an entry that begin words of other texts.
+    ordinary: set[str] = field(default_factory=set)
     calibration: Calibration | None = None
-    _trie: ahocorasick.Automaton | None = None
+    _trie: dict | None = None
+    _known: dict[str, list] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
-        return {"spellings": self.spellings, "calibration": self.calibration, "_trie": None}
+        return self.__dict__ | {"_trie": None, "_known": {}}
 
-    def trie(self) -> ahocorasick.Automaton:
+    def _search(self, word: str) -> list[tuple[int, int, bool, bool]]:
         if self._trie is None:
-            self._trie = ahocorasick.Automaton()
-            for spelling, exact in self.spellings.items():
-                self._trie.add_word(spelling, (len(spelling), exact))
-            self._trie.make_automaton()
-        return self._trie
+            self._trie = build_trie(self.lexicon)
+        found = []
+        for match in _START.finditer(word):
+            start = match.start()
+            for edits, end, length in accepted(self._trie, word, start):
+                if not edits or _ENDS.sub("", word[start:end]) not in self.ordinary:
+                    found.append((edits, -length, start, end))
+        taken: list[tuple[int, int, bool, bool]] = []
+        # The lexicon's own spellings first; one hit for each place.
+        for edits, length, start, end in sorted(found):
+            if all(end <= a or b <= start for a, b, _, _ in taken):
+                taken.append((start, end, not edits, -length >= LONG))
+        return sorted(taken)
+
+    def word_hits(self, word: str) -> list[tuple[int, int, bool, bool]]:
+        """(start, end, exact, long) of each entry found in a word."""
+        found = self._known.get(word)
+        if found is None:
+            found = self._search(word)
+            if len(word) <= REMEMBERED_LENGTH:
+                if len(self._known) >= REMEMBERED:
+                    self._known.clear()
+                self._known[word] = found
+        return found
+
+    def _hits(self, text: str | None) -> list[tuple[int, int, bool, bool, bool]]:
+        low = (text or "").lower()
+        if not any(map(self.word_hits, set(low.split()))):
+            return []
+        return [(at + start, at + end, exact,
+                 bool(REPORTING.search(low, max(0, at + start - WINDOW), at + end + WINDOW)), long)
+                for piece in _PIECE.finditer(low) for at in (piece.start(),)
+                for start, end, exact, long in self.word_hits(piece.group())]
 
     def hits(self, text: str | None) -> list[tuple[int, int, bool, bool]]:
         """(start, end, exact, quoted) of each word beginning found."""
-        low = (text or "").lower()
-        found: dict[int, tuple[int, bool]] = {}
-        if self.spellings:
-            for last, (length, exact) in self.trie().iter(low):
-                start = last - length + 1
-                if not (start and low[start - 1].isalpha()):
-                    found[start] = max(found.get(start, (0, False)), (last + 1, exact), key=lambda f: (f[1], f[0]))
-        return [(start, end, exact,
-                 bool(REPORTING.search(low, max(0, start - WINDOW), end + WINDOW)))
-                for start, (end, exact) in sorted(found.items())]
-
-    def measure(self, texts: list[str | None]) -> np.ndarray:
+        return [h[:4] for h in self._hits(text)]
+
+    def measure(self, texts: list[str | None], misspelt: bool = False) -> np.ndarray:
+        """Per text the hits that are exact, long and misspelt, short and misspelt, and
+        quoted; with ``misspelt`` as if no term were spelt as in the lexicon."""
         rows = []
         for text in texts:
-            hits = self.hits(text)
-            exact = sum(e and not q for _, _, e, q in hits)
-            fuzzy = sum(not e and not q for _, _, e, q in hits)
-            quoted = sum(q for _, _, _, q in hits)
-            rows.append((min(exact, 3), min(fuzzy, 3), min(quoted, 3)))
-        return np.array(rows, dtype=float).reshape(-1, 3)
+            kinds = Counter("quoted" if quoted else "exact" if exact and not misspelt else long
+                            for _, _, exact, quoted, long in self._hits(text))
+            rows.append([min(kinds[k], 3) for k in ("exact", True, False, "quoted")])
+        return np.array(rows, dtype=float).reshape(-1, 4)
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         return self.calibration(self.measure(texts)) if texts else np.zeros(0)
 
 
-def _spellings(examples: list[tuple[str, int]]) -> dict[str, bool]:
-    """The lexicon of these examples with its misspellings, less those that are
-    ordinary words of the other examples."""
-    lexicon = learn_lexicon(examples)
-    letters = "".join(sorted(set("".join(lexicon)) | set("abcdefghijklmnopqrstuvwxyz013457$@*")))
-    fuzzy = {f for entry in lexicon if len(entry) >= FUZZY_LENGTH for f in one_edit(entry, letters)}
-    for text, label in examples:
-        if not label:
-            fuzzy -= _beginnings(text)
-    return {f: False for f in fuzzy} | {entry: True for entry in lexicon}
+def _learn(examples: list[tuple[str, int]]) -> ToxicityModel:
+    """The lexicon of these examples, and which of its misspellings are ordinary
+    words of the other examples."""
+    model = ToxicityModel(learn_lexicon(examples))
+    trie = build_trie(model.lexicon)
+    words = {w for text, label in examples if not label for w in _WORD.findall(text.lower())}
+    model.ordinary = {w[:end] for w in words for edits, end, _ in accepted(trie, w, 0) if edits}
+    return model
 
 
 def fit(examples: list[tuple[str, int]]) -> ToxicityModel:
     """A model from (text, 1 for toxic or 0) examples.  Hits are weighed with a
     lexicon of every second example on the others; the lexicon kept is that of all."""
     rest = examples[1::2]
-    measured = ToxicityModel(_spellings(examples[::2])).measure([t for t, _ in rest])
-    return ToxicityModel(_spellings(examples), calibrate(measured, np.array([y for _, y in rest])))
+    texts, toxic = [t for t, _ in rest], np.array([y for _, y in rest])
+    half, model = _learn(examples[::2]), _learn(examples)
+    # Examples seldom hold misspelt terms, so each counts once more as if it did.
+    measured = np.concatenate([half.measure(texts), half.measure(texts, misspelt=True)])
+    model.calibration = calibrate(measured, np.concatenate([toxic, toxic]))
+    return model
 
 
 def score(documents: DataFrame, model: ToxicityModel, column: str = "toxicity_score") -> DataFrame:

@@ -186,6 +186,17 @@ def test_rare_language_beside_a_large_one(spark):
     assert model.predict(["rare words", large[0]]).language.tolist() == ["zz", "aa"]
 
 
+def test_misspelt_short_terms():
+    """Made-up texts; the terms have four and five letters."""
+    draw = random.Random(6)
+    words = ["".join(draw.choices("bcdfgaeou", k=6)) for _ in range(300)]
+    make = lambda *more: " ".join(draw.sample(words, 30) + list(more))
+    model = toxicity.fit([(make(draw.choice(["vile", "nasty"])), 1) if i % 3 == 0 else (make(), 0) for i in range(600)])
+    for term in ("vile", "v1le", "vi!e", "vlie", "viile", "n@sty", "nas~ty", "nsty"):
+        assert model.score([make(term)])[0] > 0.3, term
+    assert model.score([make(), make("nice")]).max() < 0.3
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(empty).count() == 0
