@@ -25,30 +25,39 @@ class Calibration:
         return 1 / (1 + np.exp(-np.clip(self._terms(values) @ self.weights, -30, 30)))
 
 
-def calibrate(values: np.ndarray, positive: np.ndarray, ridge: float = 1.0) -> Calibration:
+def calibrate(values: np.ndarray, positive: np.ndarray, ridge: float = 1.0,
+              share: float | None = None) -> Calibration:
     """Fit by Newton steps on the penalised likelihood, halved while they don't
-    lower it.  Without rows of both classes the score is the positive share."""
+    lower it.  Without rows of both classes the score is the positive share.
+
+    ``share`` is the positive share where the scores will be used; rows are weighted
+    to it when they were sampled at another one."""
     values, positive = np.atleast_2d(values).astype(float), np.asarray(positive, dtype=float)
     spread = values.std(axis=0) if len(values) else np.ones(values.shape[1])
     model = Calibration(values.mean(axis=0) if len(values) else np.zeros(values.shape[1]),
                         np.where(spread > 1e-9, spread, 1.0), np.zeros(0))
     terms = model._terms(values)
-    share = (positive.sum() + 0.5) / (len(positive) + 1)
+    both = 0 < positive.sum() < len(positive)
+    weight = np.ones(len(positive))
+    if both and share is not None and 0 < share < 1:
+        sampled = positive.mean()
+        weight = np.where(positive > 0, share / sampled, (1 - share) / (1 - sampled))
+    start = (weight @ positive + 0.5) / (len(positive) + 1)
     weights = np.zeros(terms.shape[1])
-    weights[0] = np.log(share / (1 - share))
+    weights[0] = np.log(start / (1 - start))
     penalty = np.full(len(weights), ridge)
     penalty[0] = 1e-6
 
     def loss(w: np.ndarray) -> float:
         z = terms @ w
-        return float(np.logaddexp(0, z).sum() - positive @ z + 0.5 * penalty @ (w * w))
+        return float(weight @ (np.logaddexp(0, z) - positive * z) + 0.5 * penalty @ (w * w))
 
-    if 0 < positive.sum() < len(positive):
+    if both:
         now = loss(weights)
         while True:
             p = 1 / (1 + np.exp(-np.clip(terms @ weights, -30, 30)))
-            slope = terms.T @ (p - positive) + penalty * weights
-            step = np.linalg.solve((terms * (p * (1 - p))[:, None]).T @ terms + np.diag(penalty), slope)
+            slope = terms.T @ (weight * (p - positive)) + penalty * weights
+            step = np.linalg.solve((terms * (weight * p * (1 - p))[:, None]).T @ terms + np.diag(penalty), slope)
             size = 1.0
             while size > 1e-6 and loss(weights - size * step) >= now:
                 size /= 2

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.calibration import Calibration, calibrate
-from llm.samples import labelled_texts
+from llm.samples import labelled_texts, positive_share
 
 DICTIONARY_BYTES = 400_000
 #: A text is compressed in pieces, so that its own start doesn't replace the dictionary.
@@ -55,9 +55,10 @@ class QualityModel:
         return self.calibration(self.measure(texts)) if texts else np.zeros(0)
 
 
-def fit(examples: list[tuple[str, int]]) -> QualityModel:
+def fit(examples: list[tuple[str, int]], share: float | None = None) -> QualityModel:
     """A model from (text, 1 for good or 0 for bad) examples; every second one
-    fills a dictionary, the others calibrate."""
+    fills a dictionary, the others calibrate.  ``share`` is that of good texts
+    where the examples have another one."""
     def dictionary(kind: int) -> bytes:
         texts = [t.encode() for t, label in examples[::2] if label == kind]
         share = max(200, DICTIONARY_BYTES // max(1, len(texts)))
@@ -65,7 +66,7 @@ def fit(examples: list[tuple[str, int]]) -> QualityModel:
 
     model = QualityModel((dictionary(0), dictionary(1)))
     rest = examples[1::2]
-    model.calibration = calibrate(model.measure([t for t, _ in rest]), np.array([y for _, y in rest]))
+    model.calibration = calibrate(model.measure([t for t, _ in rest]), np.array([y for _, y in rest]), share=share)
     return model
 
 
@@ -85,5 +86,6 @@ def score(documents: DataFrame, model: QualityModel, column: str = "quality_scor
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> QualityModel:
-    """Fit on at most ``per_class`` texts of each class of ``labels.quality``."""
-    return fit(labelled_texts(documents, labels, "quality", per_class))
+    """Fit on at most ``per_class`` texts of each class of ``labels.quality``, for the
+    share of good texts among all labels."""
+    return fit(labelled_texts(documents, labels, "quality", per_class), positive_share(labels, "quality"))

@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def positive_share(labels: DataFrame, label: str) -> float | None:
+    """Share of 1 among all labels that are 0 or 1; None without any."""
+    return labels.where(F.col(label).isin(0, 1)).agg(F.avg(F.col(label).cast("double"))).first()[0]
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_class: int,
                    most_chars: int = 50_000) -> list[tuple[str, int]]:
     """(text, 0 or 1) of at most ``per_class`` documents of each class, picked by a

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.calibration import Calibration, calibrate
-from llm.samples import labelled_texts
+from llm.samples import labelled_texts, positive_share
 
 #: Characters on each side of a hit that may show a quotation.
 WINDOW = 60
@@ -196,15 +196,16 @@ def _learn(examples: list[tuple[str, int]]) -> ToxicityModel:
     return model
 
 
-def fit(examples: list[tuple[str, int]]) -> ToxicityModel:
+def fit(examples: list[tuple[str, int]], share: float | None = None) -> ToxicityModel:
     """A model from (text, 1 for toxic or 0) examples.  Hits are weighed with a
-    lexicon of every second example on the others; the lexicon kept is that of all."""
+    lexicon of every second example on the others; the lexicon kept is that of all.
+    ``share`` is that of toxic texts where the examples have another one."""
     rest = examples[1::2]
     texts, toxic = [t for t, _ in rest], np.array([y for _, y in rest])
     half, model = _learn(examples[::2]), _learn(examples)
     # Examples seldom hold misspelt terms, so each counts once more as if it did.
     measured = np.concatenate([half.measure(texts), half.measure(texts, misspelt=True)])
-    model.calibration = calibrate(measured, np.concatenate([toxic, toxic]))
+    model.calibration = calibrate(measured, np.concatenate([toxic, toxic]), share=share)
     return model
 
 
@@ -223,5 +224,6 @@ def score(documents: DataFrame, model: ToxicityModel, column: str = "toxicity_sc
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
-    """Fit on at most ``per_class`` texts of each class of ``labels.toxic``."""
-    return fit(labelled_texts(documents, labels, "toxic", per_class))
+    """Fit on at most ``per_class`` texts of each class of ``labels.toxic``, for the
+    share of toxic texts among all labels."""
+    return fit(labelled_texts(documents, labels, "toxic", per_class), positive_share(labels, "toxic"))

@@ -197,6 +197,14 @@ def test_misspelt_short_terms():
     assert model.score([make(), make("nice")]).max() < 0.3
 
 
+def test_scores_follow_the_share_of_all_labels(spark):
+    """Texts that tell nothing, three quarters of them positive."""
+    documents = spark.range(400).selectExpr("id as doc_id", "'same words' as text")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 4 > 0) as quality", "int(doc_id % 4 > 0) as toxic")
+    for kind in (quality, toxicity):
+        assert kind.fit_on(documents, labels, per_class=40).score(["same words"])[0] == pytest.approx(0.75, abs=0.03)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert minhash.near_duplicates(empty).count() == 0
