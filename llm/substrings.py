@@ -3,9 +3,9 @@
 The words from each position on are a suffix of the corpus.  Suffixes are split
 into groups by a prefix of one or more words: as many as it takes to reach a word
 that isn't among the most frequent ones.  Each group is small enough for memory.
-In the suffix tree of a group, inner nodes at a depth of ``WINDOW`` words or more
-are the repeats.  A tree is held as the sorted fingerprints of the first ``WINDOW``
-words, whose equal runs are those nodes, so suffixes travel as eight bytes each.
+No suffix tree is built: passages of ``WINDOW`` words or more repeat exactly where
+suffixes agree in their first ``WINDOW`` words.  So each suffix travels as an
+eight-byte hash of those words, and equal hashes are the repeats.
 
 Suffixes that repeat inside one batch of documents are settled there: only the
 earliest document's go on to the group, so a passage that most documents share
