@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from harbor.session import ship_package
 from llm import (bpe, embeddings, fingerprints, language, minhash, packing, quality,
-                 substrings, token_files, toxicity)
+                 substrings, token_files, toxicity, whitening)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,17 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link embeddings with a cosine of 0.9 or more."""
     return embeddings.near_duplicates(_table(spark, sf_dir, "embeddings"), least=0.9)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Project every embedding on the four strongest components, each with variance 1."""
+    rows = _table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(rows, wanted=4)
+    explained = [] if model is None else model.explained.tolist()
+    whitened = (rows.where("false").withColumns({"whitened": F.array().cast("array<double>"), "deviation": F.lit(0)})
+                if model is None else whitening.whiten(rows, model))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count if model else 0).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"), "whitened",
+        F.get(F.lit(explained).cast("array<double>"), F.col("place")).alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"))
