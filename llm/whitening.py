@@ -187,5 +187,6 @@ def whiten(embeddings: DataFrame, model: Whitening, vector: str = "embedding") -
                                 "deviation": pd.array(shared.value.deviations(x), dtype="Int64")})
 
     rows = embeddings.withColumn("_x", fixed_point(F.col(vector), model.steps)).where("_x is not null")
-    return (rows.withColumn("_x", found("_x")).withColumns(
+    # Not to be run again by a filter on the result.
+    return (rows.withColumn("_x", found.asNondeterministic()("_x")).withColumns(
         {"whitened": F.col("_x.whitened"), "deviation": F.col("_x.deviation")}).drop("_x"))
