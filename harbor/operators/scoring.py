@@ -31,15 +31,11 @@ def arrival_order() -> Column:
     Earliest received_at, then ts, then city; a present value wins over a
     null at every level of the tie.
     """
-    return F.struct(*[x for c in ("received_at", "ts", "city")
-                      for x in (F.col(c).isNull(), F.col(c))])
+    return F.struct(*_nulls_last("received_at", "ts", "city"))
 
 
-def first_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id: the earliest received_at (retries and copies dropped)."""
-    best = requests.groupBy("request_id").agg(
-        F.min_by(F.struct("ts", "received_at", "city", "features"), arrival_order()).alias("r"))
-    return best.select("request_id", "r.ts", "r.received_at", "r.city", "r.features")
+def _nulls_last(*columns: str) -> list[Column]:
+    return [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
 
 
 def request_city(c: Column | str) -> Column:
@@ -54,29 +50,47 @@ def linear_prediction(intercept: Column, coefficients: Column, features: Column)
         * F.coalesce(F.element_at(features, e["key"]), F.lit(0.0)))
 
 
-def score_requests(requests: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(scored, rejected) for deduplicated requests.
+def decided_requests(requests: DataFrame, models: DataFrame) -> DataFrame:
+    """One row per request_id: the row that decides, with its prediction.
+
+    The earliest row wins (see :func:`arrival_order`), among equal ones the
+    smallest prediction, NaN last.  ``model_version`` is null where the city has no
+    current model.  Predictions are made before the choice, so the shuffle carries a
+    number instead of the feature map.
+    """
+    cur = current_models(models).select(F.col("city").alias("model_city"), "model_version", "intercept",
+                                        "coefficients")
+    rows = requests.withColumn("model_city", request_city("city")).join(cur, "model_city", "left").select(
+        "request_id", "ts", "received_at", "city", "model_city", "model_version",
+        linear_prediction(F.col("intercept"), F.col("coefficients"), F.col("features")).alias("predicted_gmv"))
+    kept = [c for c in rows.columns if c != "request_id"]
+    order = F.struct(*_nulls_last("received_at", "ts", "city", "predicted_gmv"))
+    return rows.groupBy("request_id").agg(F.min_by(F.struct(*kept), order).alias("r")).select(
+        "request_id", "r.*")
+
+
+def split_decisions(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(scored, rejected) rows of :func:`decided_requests`.
 
     scored: request_id, ts, city, predicted_gmv, model_version,
     confidence_interval{lower, upper} (±5 %).  rejected: request_id, city (raw),
     reason ('missing city' or 'model not found').
     """
-    req = requests.withColumn("_city", request_city("city"))
-    cur = current_models(models).select(F.col("city").alias("_city"), "model_version", "intercept",
-                                        "coefficients")
-    joined = req.join(cur, "_city", "left")
-    pred = linear_prediction(F.col("intercept"), F.col("coefficients"), F.col("features"))
-    scored = joined.where(F.col("model_version").isNotNull()).select(
-        "request_id", "ts", F.col("_city").alias("city"), pred.alias("predicted_gmv"), "model_version")
-    scored = scored.withColumn("confidence_interval", F.struct(
-        (F.col("predicted_gmv") * 0.95).alias("lower"), (F.col("predicted_gmv") * 1.05).alias("upper")))
-    reason = F.when(F.col("_city").isNull() | (F.col("_city") == ""), "missing city") \
-        .otherwise("model not found")
-    rejected = joined.where(F.col("model_version").isNull()).select(
-        "request_id", "city", reason.alias("reason"))
+    predicted = F.col("predicted_gmv")
+    scored = decided.where(F.col("model_version").isNotNull()).select(
+        "request_id", "ts", F.col("model_city").alias("city"), "predicted_gmv", "model_version",
+        F.struct((predicted * 0.95).alias("lower"), (predicted * 1.05).alias("upper")).alias("confidence_interval"))
+    missing = F.col("model_city").isNull() | (F.col("model_city") == "")
+    rejected = decided.where(F.col("model_version").isNull()).select(
+        "request_id", "city", F.when(missing, "missing city").otherwise("model not found").alias("reason"))
     return scored, rejected
 
 
+def score_requests(requests: DataFrame, models: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(scored, rejected) with each request_id once, retries and copies dropped."""
+    return split_decisions(decided_requests(requests, models))
+
+
 def latency_buckets(latency: Column) -> list[Column]:
     """Counts of latency (seconds) in ≤1, (1,5], (5,60] and >60."""
     return [F.count_if(latency <= 1).alias("latency_le_1s"),

@@ -15,23 +15,23 @@ def current_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.current_models(read_table(spark, data_dir, "city_models"))
 
 
-def _scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    reqs = S.first_requests(read_table(spark, data_dir, "gmv_requests"))
-    return S.score_requests(reqs, read_table(spark, data_dir, "city_models"))
+def _decided(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.decided_requests(read_table(spark, data_dir, "gmv_requests"),
+                              read_table(spark, data_dir, "city_models"))
 
 
 def request_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every distinct request with its city's current model; rejects go to their own table."""
-    scored, rejected = _scored(spark, data_dir)
     out = run_dir(spark, "request_scoring")
-    rejected.write.mode("overwrite").parquet(out + "/rejected")
-    scored.write.mode("overwrite").parquet(out + "/scored")
-    return spark.read.parquet(out + "/scored")
+    _decided(spark, data_dir).write.parquet(out + "/decided")
+    scored, rejected = S.split_decisions(spark.read.parquet(out + "/decided"))
+    rejected.write.parquet(out + "/rejected")
+    return scored
 
 
 def scoring_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that cannot be scored, with the reason."""
-    return _scored(spark, data_dir)[1]
+    return S.split_decisions(_decided(spark, data_dir))[1]
 
 
 def best_epoch_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,30 +56,31 @@ FROM (SELECT * REPLACE (lower(trim(city)) AS city),
 WHERE rn = 1
 """
 
-_REQUESTS_SQL = """
+_REQUESTS_SQL = f"""
+  cur AS ({CURRENT_CITY_MODELS_SQL}),
+  predicted AS (
+    SELECT r.*, c.model_version,
+           c.intercept + COALESCE((SELECT sum(COALESCE(e.value, 0) * COALESCE(r.features[e.key], 0))
+                                   FROM (SELECT unnest(map_entries(c.coefficients)) AS e)), 0) AS predicted_gmv
+    FROM gmv_requests r LEFT JOIN cur c ON lower(trim(r.city)) = c.city),
   req AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY received_at NULLS LAST, ts NULLS LAST, city NULLS LAST) AS rn
-                   FROM gmv_requests) WHERE rn = 1),
-  cur AS (""" + CURRENT_CITY_MODELS_SQL + """)"""
+    SELECT * FROM (SELECT *, row_number() OVER (
+                       PARTITION BY request_id
+                       ORDER BY received_at NULLS LAST, ts NULLS LAST, city NULLS LAST, predicted_gmv NULLS LAST) AS rn
+                   FROM predicted) WHERE rn = 1)"""
 
 REQUEST_BATCH_SCORING_SQL = f"""
-WITH {_REQUESTS_SQL},
-p AS (
-  SELECT r.request_id, r.ts, lower(trim(r.city)) AS city,
-         c.intercept + COALESCE((SELECT sum(COALESCE(e.value, 0) * COALESCE(r.features[e.key], 0))
-                                 FROM (SELECT unnest(map_entries(c.coefficients)) AS e)), 0) AS predicted_gmv,
-         c.model_version
-  FROM req r JOIN cur c ON lower(trim(r.city)) = c.city)
-SELECT request_id, ts, city, predicted_gmv, model_version,
+WITH {_REQUESTS_SQL}
+SELECT request_id, ts, lower(trim(city)) AS city, predicted_gmv, model_version,
        {{'lower': predicted_gmv * 0.95, 'upper': predicted_gmv * 1.05}} AS confidence_interval
-FROM p
+FROM req WHERE model_version IS NOT NULL
 """
 
 SCORING_REJECTS_SQL = f"""
 WITH {_REQUESTS_SQL}
 SELECT request_id, city,
        CASE WHEN city IS NULL OR trim(city) = '' THEN 'missing city' ELSE 'model not found' END AS reason
-FROM req WHERE lower(trim(city)) IS NULL OR lower(trim(city)) NOT IN (SELECT city FROM cur)
+FROM req WHERE model_version IS NULL
 """
 
 BEST_EPOCH_PER_RUN_SQL = """

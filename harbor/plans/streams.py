@@ -11,15 +11,14 @@ and nothing is applied, counted or scored twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from harbor.operators.orders import CORE_TABLE_COLUMNS, CoreOrderStore
 from harbor.session import state_dir
 from harbor.sources.tables import read_table, read_table_stream
 from harbor.streaming.gmv import CityGmvStream
+from harbor.streaming.monitoring import RequestMonitor
 from harbor.streaming.orders import CoreOrderStream
-from harbor.streaming.requests import (RequestScoringStream, monitoring_counts, request_decisions,
-                                       run_monitoring)
+from harbor.streaming.requests import RequestScoringStream
 
 
 def core_orders_stream_upsert(spark: SparkSession, data_dir: str,
@@ -73,30 +72,14 @@ def request_monitoring_windows(spark: SparkSession, data_dir: str, window: str =
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Per window and city: requests, predictions and a latency histogram.
 
-    The stream writes each window once the watermark has passed it.  The
-    windows still open when the input ends (the newest ones, which later
-    rows could still change) are counted in batch over just their rows,
-    each request decided on its earliest row, so the result covers the
-    whole table.
+    The stream writes a window once time has passed it and corrects it when a late row
+    changes it.  The newest windows, still open when the input ends, are added with
+    their counts so far.
     """
-    folder = state_dir(spark, "request_monitoring", data_dir)
-    models = read_table(spark, data_dir, "city_models")
-    run_monitoring(read_table_stream(spark, data_dir, "gmv_requests", max_files_per_trigger),
-                   models, folder, window, lateness)
-    closed = spark.read.schema(
-        "window_start timestamp, city string, requests long, predictions long, "
-        "latency_le_1s long, latency_le_5s long, latency_le_60s long, latency_gt_60s long"
-    ).parquet(folder + "/windows")
-    newest = closed.agg(F.max("window_start")).first()[0]
-    rows = read_table(spark, data_dir, "gmv_requests")
-    tail = rows
-    if newest is not None:
-        end = F.window(F.lit(newest).cast("timestamp"), window)["end"]
-        tail = rows.where(F.col("received_at") >= end)
-    # a tail row's request may have begun in a closed window: decide on all its rows
-    decisions = request_decisions(
-        rows.join(tail.select("request_id").distinct(), "request_id", "left_semi"), models)
-    return closed.unionByName(monitoring_counts(tail, models, window, decisions))
+    job = RequestMonitor(spark, read_table(spark, data_dir, "city_models"),
+                         state_dir(spark, "request_monitoring", data_dir), window, lateness)
+    job.run(read_table_stream(spark, data_dir, "gmv_requests", max_files_per_trigger))
+    return job.windows().unionByName(job.open_windows())
 
 
 # Reference SQL (DuckDB).  The stream results restate the batch rules.

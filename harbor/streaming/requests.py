@@ -1,222 +1,68 @@
-"""Forecast requests scored from a stream, and per-hour request monitoring.
-
-Scoring: each micro-batch keeps the earliest row per request_id, drops the
-ids an earlier micro-batch already decided (the ``decided`` table, read
-only for the ids of the batch), scores the rest with the current city
-models and appends the scored and the rejected rows to two sinks.  All
-three outputs are written per epoch with overwrite, so a micro-batch that
-Spark replays after a failure rewrites its own files and nothing is
-scored twice.  ``retention`` bounds how far back a retry is looked up
-(default: all history).
-
-Monitoring: a windowed aggregation with an event-time watermark on
-``received_at``.  Rows first get a flag saying whether their city has a
-current model (a stream-static join with one row per city).  A stateful
-processor keyed by request_id then tags every row with the flag of its
-request's earliest row, the row batch scoring decides on, and the rows are
-counted per window and city in append mode, so a window is written once,
-when the watermark has passed its end.  The tag is exact when a request's
-rows arrive in received_at order across micro-batches (within one
-micro-batch any order is fine).
+"""Forecast requests scored from a stream, each request once.
+
+Each micro-batch decides its requests as batch scoring does, drops those that an
+earlier micro-batch decided, and appends the others to two sinks, scored and rejected.
+Outputs are written per epoch with overwrite, so a micro-batch that Spark replays after
+a failure rewrites its own files and nothing is scored twice.  Files are sorted by
+request_id: looking up earlier decisions reads only those that hold the batch's range.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.utils import AnalysisException
 
-from harbor.operators.scoring import (arrival_order, current_models, first_requests, latency_buckets,
-                                      request_city, score_requests)
-from harbor.session import ship_package
-from harbor.streaming.runner import run_foreach_batch, with_trigger
+from harbor.operators.scoring import decided_requests, split_decisions
+from harbor.streaming.runner import run_foreach_batch
 
-DECIDED_SCHEMA = "request_id long, received_at timestamp, scored boolean, epoch long"
 SCORED_SCHEMA = ("request_id long, ts timestamp, city string, predicted_gmv double, "
                  "model_version string, confidence_interval struct<lower:double,upper:double>, "
                  "epoch long")
 REJECTED_SCHEMA = "request_id long, city string, reason string, epoch long"
-STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def read_epochs(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """A table written per epoch; empty before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def with_ids_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows whose request_id occurs in ``batch``.  The range of ids is pushed down
+    to the files, which skips most of them where ids grow with time."""
+    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    return (rows.where(F.col("request_id").between(F.lit(low), F.lit(high)))
+            .join(batch.select("request_id"), "request_id", "left_semi"))
 
 
 class RequestScoringStream:
     """Scores a request stream into ``scored/`` and ``rejected/`` below ``folder``."""
 
-    def __init__(self, spark: SparkSession, models: DataFrame, folder: str,
-                 retention: dt.timedelta | None = None):
+    def __init__(self, spark: SparkSession, models: DataFrame, folder: str):
         self.spark = spark
         self.models = models
         self.folder = folder.rstrip("/")
-        self.retention = retention
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
 
     def scored(self) -> DataFrame:
-        return self._read("scored", SCORED_SCHEMA).drop("epoch")
+        return read_epochs(self.spark, self.folder + "/scored", SCORED_SCHEMA).drop("epoch")
 
     def rejected(self) -> DataFrame:
-        return self._read("rejected", REJECTED_SCHEMA).drop("epoch")
+        return read_epochs(self.spark, self.folder + "/rejected", REJECTED_SCHEMA).drop("epoch")
 
     def handle(self, batch: DataFrame, epoch: int) -> None:
-        first = first_requests(batch).persist()
-        decided = self._read("decided", DECIDED_SCHEMA).where(F.col("epoch") < epoch)
-        if self.retention is not None:
-            start = first.agg(F.min("received_at")).first()[0]
-            if start is not None:
-                decided = decided.where(F.col("received_at") >= F.lit(start - self.retention))
-        seen = decided.join(first.select("request_id"), "request_id", "left_semi")
-        new = first.join(seen, "request_id", "left_anti")
-        scored, rejected = score_requests(new, self.models)
-        tag = F.lit(epoch).cast("long")
-        scored.withColumn("epoch", tag).write.mode("overwrite") \
-            .parquet(f"{self.folder}/scored/epoch={epoch}")
-        rejected.withColumn("epoch", tag).write.mode("overwrite") \
-            .parquet(f"{self.folder}/rejected/epoch={epoch}")
-        ok = self._read("scored", SCORED_SCHEMA).where(F.col("epoch") == epoch).select(
-            "request_id", F.lit(True).alias("scored"))
-        (new.select("request_id", "received_at").join(ok, "request_id", "left")
-         .select("request_id", "received_at", F.coalesce("scored", F.lit(False)).alias("scored"))
-         .write.mode("overwrite").parquet(f"{self.folder}/decided/epoch={epoch}"))
-        first.unpersist()
+        decided = decided_requests(batch, self.models).persist()
+        sinks = {"scored": SCORED_SCHEMA, "rejected": REJECTED_SCHEMA}
+        known = [with_ids_of(read_epochs(self.spark, f"{self.folder}/{name}", schema)
+                             .where(F.col("epoch") < epoch).select("request_id"), decided)
+                 for name, schema in sinks.items()]
+        new = decided.join(known[0].union(known[1]), "request_id", "left_anti")
+        for name, rows in zip(sinks, split_decisions(new)):
+            rows.sort("request_id").write.mode("overwrite").parquet(f"{self.folder}/{name}/epoch={epoch}")
+        decided.unpersist()
 
     def run(self, stream: DataFrame, processing_time: str | None = None):
         return run_foreach_batch(stream, self.handle, self.folder + "/checkpoint",
                                  "request_scoring_stream", processing_time)
-
-
-def _with_model_flag(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Adds ``_city`` (normalised) and ``_has_model`` (the city has a current model)."""
-    cities = current_models(models).select(F.col("city").alias("_model_city"))
-    rows = rows.withColumn("_city", request_city("city"))
-    # one row per city; the planner broadcasts it when its estimated size is
-    # under the broadcast threshold and falls back to a shuffled join otherwise
-    return (rows.join(cities, rows["_city"] == cities["_model_city"], "left")
-            .withColumn("_has_model", F.col("_model_city").isNotNull()).drop("_model_city"))
-
-
-def request_decisions(requests: DataFrame, models: DataFrame) -> DataFrame:
-    """(request_id, scored): whether batch scoring scores the request.
-
-    The request's earliest row (the one scoring keeps) decides: it is
-    scored iff its city has a current model.
-    """
-    first = requests.groupBy("request_id").agg(F.min_by("city", arrival_order()).alias("city"))
-    return _with_model_flag(first, models).select("request_id", F.col("_has_model").alias("scored"))
-
-
-def _window_counts(tagged: DataFrame, window: str) -> DataFrame:
-    latency = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-    counted = tagged.groupBy(F.window("received_at", window).alias("w"),
-                             F.coalesce("_city", F.lit("unknown")).alias("city")).agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if("scored").alias("predictions"),
-        *latency_buckets(latency))
-    return counted.select(F.col("w.start").alias("window_start"), "city", "requests",
-                          "predictions", "latency_le_1s", "latency_le_5s", "latency_le_60s",
-                          "latency_gt_60s")
-
-
-def monitoring_counts(requests: DataFrame, models: DataFrame, window: str = "1 hour",
-                      decisions: DataFrame | None = None) -> DataFrame:
-    """Per window of received_at and city: requests, predictions and latency buckets (batch).
-
-    A row counts as a prediction when its request is scored; ``decisions``
-    (request_id, scored) defaults to :func:`request_decisions` over
-    ``requests``.
-    """
-    decided = decisions if decisions is not None else request_decisions(requests, models)
-    tagged = (requests.withColumn("_city", request_city("city"))
-              .join(decided, "request_id", "left"))
-    return _window_counts(tagged, window)
-
-
-# column names of the stateful step carry no leading underscore: the input
-# handed to the processor renames such columns by position
-_TAGGED_SCHEMA = "request_id long, ts timestamp, received_at timestamp, norm_city string, scored boolean"
-
-
-def _arrival_order(row: Row) -> tuple:
-    """Earliest received_at, then ts, then city; a present value before a null."""
-    return (row["received_at"],
-            row["ts"] is None, row["ts"] or dt.datetime.min,
-            row["city"] is None, row["city"] or "")
-
-
-class RequestDecision(StatefulProcessor):
-    """Tags every row of a request with the decision taken on its earliest row.
-
-    State per request_id: whether it was scored.  The first micro-batch
-    holding the request picks its earliest row (received_at, then ts, then
-    city, a present value before a null: the row batch scoring keeps) and
-    stores that row's decision; rows of later micro-batches (retries) carry
-    the stored one.  Rows are emitted in the micro-batch they arrive in, so
-    none is older than the watermark and the windowed count downstream sees
-    them all.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.decision = handle.getValueState("scored", "scored boolean")
-
-    def handleInputRows(self, key, rows, timerValues):
-        rows = list(rows)
-        stored = self.decision.get()
-        if stored is not None:
-            scored = bool(stored[0])
-        else:
-            first = min(rows, key=_arrival_order)
-            scored = bool(first["has_model"])
-            self.decision.update((scored,))
-        for r in rows:
-            yield Row(request_id=r["request_id"], ts=r["ts"], received_at=r["received_at"],
-                      norm_city=r["norm_city"], scored=scored)
-
-    def close(self) -> None:
-        pass
-
-
-def monitoring_stream_counts(stream: DataFrame, models: DataFrame, window: str = "1 hour",
-                             lateness: str = "10 minutes") -> DataFrame:
-    """Windowed monitoring counts of a request stream; windows close with the watermark."""
-    rows = _with_model_flag(stream.withWatermark("received_at", lateness)
-                            .select("request_id", "ts", "received_at", "city"), models)
-    rows = rows.select("request_id", "ts", "received_at", "city", F.col("_city").alias("norm_city"),
-                       F.col("_has_model").alias("has_model"))
-    tagged = rows.groupBy("request_id").transformWithState(
-        RequestDecision(), _TAGGED_SCHEMA, "Append", "None", eventTimeColumnName="received_at")
-    return _window_counts(tagged.withColumnRenamed("norm_city", "_city"), window)
-
-
-def run_monitoring(stream: DataFrame, models: DataFrame, folder: str, window: str = "1 hour",
-                   lateness: str = "10 minutes", processing_time: str | None = None):
-    """Write closed monitoring windows to ``folder/windows`` (file sink, exactly once).
-
-    The per-request state lives in the RocksDB state store, which the
-    stateful processor needs; the setting is taken for this query only.
-    """
-    folder = folder.rstrip("/")
-    spark = stream.sparkSession
-    ship_package(spark)
-    provider = spark.conf.get(STATE_STORE_CONF, None)
-    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
-    writer = (monitoring_stream_counts(stream, models, window, lateness).writeStream
-              .queryName("request_monitoring").outputMode("append").format("parquet")
-              .option("checkpointLocation", folder + "/checkpoint")
-              .option("path", folder + "/windows"))
-    try:
-        query = with_trigger(writer, processing_time).start()
-    finally:
-        if provider is None:
-            spark.conf.unset(STATE_STORE_CONF)
-        else:
-            spark.conf.set(STATE_STORE_CONF, provider)
-    if not processing_time:
-        query.awaitTermination()
-    return query

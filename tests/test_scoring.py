@@ -38,7 +38,7 @@ def test_prediction_rules(spark):
         [(1, t, t, " Alpha ", {"x": 4.0, "z": 9.0}), (1, t, t + dt.timedelta(hours=1), "alpha", {"x": 0.0}),
          (2, t, t, "ALPHA", {"x": None}), (3, t, t, "   ", {}), (4, t, t, "beta", {})],
         "request_id long, ts timestamp, received_at timestamp, city string, features map<string,double>")
-    scored, rejected = S.score_requests(S.first_requests(reqs), models)
+    scored, rejected = S.score_requests(reqs, models)
     got = {r.request_id: r for r in scored.collect()}
     assert got[1].predicted_gmv == 14.0 and got[1].model_version == "v2"
     assert got[1].confidence_interval.lower == pytest.approx(13.3)
@@ -58,12 +58,19 @@ def test_best_epoch_rules(spark):
     assert len(got) == 1 and got[0].best_epoch == 1 and got[0].epochs == 4
 
 
-def test_first_request_prefers_present_values_on_ties(spark):
+def test_row_that_decides_a_request(spark):
     t0, t1 = dt.datetime(2024, 8, 1, 8), dt.datetime(2024, 8, 1, 9)
-    # made-up requests: a copy without a city at the same time, and a later retry
+    models = spark.createDataFrame([("oslo", "v1", 1.0, {"x": 1.0}, None, t0)],
+                                   "city string, model_version string, intercept double, "
+                                   "coefficients map<string,double>, seasonal_weight double, registered_at timestamp")
+    # made-up requests: a copy without a city at the same time, a later retry, and
+    # copies that differ in their features only
     rows = [(1, t0, t0, None, {}), (1, t0, t0, "Oslo", {}), (1, t0, t1, "Bergen", {}),
-            (2, None, t0, "Oslo", {}), (2, t0, None, "Bergen", {})]
-    df = spark.createDataFrame(rows, "request_id bigint, ts timestamp, received_at timestamp, "
-                                     "city string, features map<string,double>")
-    got = {r.request_id: r.city for r in S.first_requests(df).collect()}
-    assert got == {1: "Oslo", 2: "Oslo"}
+            (2, None, t0, "Oslo", {}), (2, t0, None, "Bergen", {}),
+            (3, t0, t0, "Oslo", {"x": float("nan")}), (3, t0, t0, "Oslo", {"x": 5.0}), (3, t0, t0, "Oslo", {"x": 2.0}),
+            (3, t0, t0, "Oslo", {"x": 7.0})]
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, "request_id bigint, ts timestamp, received_at timestamp, "
+                                          "city string, features map<string,double>").coalesce(1)
+        got = {r.request_id: (r.city, r.predicted_gmv) for r in S.decided_requests(df, models).collect()}
+        assert got == {1: ("Oslo", 1.0), 2: ("Oslo", 1.0), 3: ("Oslo", 3.0)}

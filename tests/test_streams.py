@@ -16,8 +16,8 @@ from harbor.plans import streams as P
 from harbor.plans import warehouse as W
 from harbor.sources.tables import read_table, read_table_stream
 from harbor.streaming import gmv as G
+from harbor.streaming.monitoring import RequestMonitor, monitoring_counts
 from harbor.streaming.orders import CoreOrderStream
-from harbor.streaming.requests import monitoring_counts
 from tests.oracle import assert_matches_sql, normalise, spark_rows
 
 
@@ -181,7 +181,7 @@ def test_request_streams_many_batches_and_restart(spark, data_root, fresh_worksp
     rejected = P.request_stream_rejects(spark, data, max_files_per_trigger=1)
     raw = read_table(spark, data, "gmv_requests")
     models = read_table(spark, data, "city_models")
-    want_scored, want_rejected = S.score_requests(S.first_requests(raw), models)
+    want_scored, want_rejected = S.score_requests(raw, models)
     _same_rows(scored, want_scored)
     _same_rows(rejected, want_rejected)
     assert scored.groupBy("request_id").count().where("count > 1").count() == 0
@@ -209,28 +209,43 @@ def test_monitoring_buckets_and_unknown_city(spark):
                    (10, "beta"): (1, 0, 1, 0, 0, 0), (11, "alpha"): (1, 1, 0, 0, 0, 1)}
 
 
-def test_retries_count_by_the_first_rows_decision(spark):
-    from harbor.streaming.requests import run_monitoring
-
-    t = dt.datetime(2024, 9, 1, 10, 0)
-    m = dt.timedelta(minutes=1)
-    models = spark.createDataFrame(
+def _models(spark, t):
+    return spark.createDataFrame(
         [("alpha", "v1", 1.0, {"x": 1.0}, None, t)],
         "city string, model_version string, intercept double, coefficients map<string,double>, "
         "seasonal_weight double, registered_at timestamp")
+
+
+def test_retries_count_by_the_first_rows_decision(spark):
+    t = dt.datetime(2024, 9, 1, 10, 0)
+    m = dt.timedelta(minutes=1)
     # made-up requests: 1 starts in a city with a model and retries elsewhere,
-    # 2 does the opposite; 3 arrives hours later so the 10:00 window closes
+    # 2 does the opposite; 3 arrives hours later, so the 10:00 window is written
+    rows = [(1, t, t, "alpha"), (1, t, t + m, "beta"), (2, t, t, "beta"), (2, t, t + 2 * m, "Alpha"),
+            (3, t + 180 * m, t + 180 * m, "alpha")]
     schema = "request_id long, ts timestamp, received_at timestamp, city string"
-    reqs = spark.createDataFrame(
-        [(1, t, t, "alpha"), (1, t, t + m, "beta"),
-         (2, t, t, "beta"), (2, t, t + 2 * m, "Alpha"),
-         (3, t + 180 * m, t + 180 * m, "alpha")], schema)
     want = {("alpha", 2, 1), ("beta", 2, 1)}
-    batch = monitoring_counts(reqs, models).where(F.hour("window_start") == 10)
-    assert {(r.city, r.requests, r.predictions) for r in batch.collect()} == want
-
-    folder = tempfile.mkdtemp(prefix="harbor-mon-")
-    reqs.write.parquet(folder + "/in")
-    run_monitoring(spark.readStream.schema(schema).parquet(folder + "/in"), models, folder + "/out")
-    streamed = spark.read.parquet(folder + "/out/windows").where(F.hour("window_start") == 10)
-    assert {(r.city, r.requests, r.predictions) for r in streamed.collect()} == want
+    batch = monitoring_counts(spark.createDataFrame(rows, schema), _models(spark, t))
+    assert {(r.city, r.requests, r.predictions) for r in batch.where("hour(window_start) = 10").collect()} == want
+
+    job = RequestMonitor(spark, _models(spark, t), tempfile.mkdtemp(prefix="harbor-mon-"))
+    # the rows that decide come last, when the window has been written without them
+    for epoch, i in enumerate((4, 1, 3)):
+        job.handle(spark.createDataFrame([rows[i]], schema), epoch)
+    written = {(r.city, r.requests, r.predictions) for r in job.windows().collect()}
+    assert written == {("beta", 1, 0), ("alpha", 1, 1)}
+    for epoch, i in ((3, 0), (4, 2), (4, 2)):  # the last one is handed over twice
+        job.handle(spark.createDataFrame([rows[i]], schema), epoch)
+    assert {(r.city, r.requests, r.predictions) for r in job.windows().collect()} == want
+    assert [(r.city, r.requests, r.predictions) for r in job.open_windows().collect()] == [("alpha", 1, 1)]
+
+
+def test_monitoring_with_newest_files_first(spark, data_root, fresh_workspace):
+    odd = os.path.join(data_root, "odd")
+    data = tempfile.mkdtemp(prefix="harbor-late-")
+    _link(odd, data, "city_models")
+    n = pq.read_metadata(os.path.join(odd, "gmv_requests.parquet")).num_rows
+    paths = _chunked_copy(odd, data, "gmv_requests", [n // 5, n // 2, (4 * n) // 5], sort_by="received_at")
+    _stamp(paths[::-1])
+    windows = P.request_monitoring_windows(spark, data, max_files_per_trigger=1)
+    _same_rows(windows, monitoring_counts(read_table(spark, data, "gmv_requests"), read_table(spark, data, "city_models")))
