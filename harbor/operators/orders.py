@@ -8,8 +8,8 @@ staged rows (one batch per ``ingested_at``) with the upsert rule: a new
 order is inserted whole, a known order takes the batch's status and amount
 and the batch's load time as ``dw_updated_at``.
 
-The store is merge-on-read.  A commit writes only the cleaned rows of the
-batches it applies, stamped with their load time, and then a log entry; the
+The store is merge-on-read.  A run writes only the cleaned rows of the
+batches it applies, stamped with their load time, and then one log entry per batch; the
 current table folds all committed rows per ``order_id`` in one
 aggregation (first batch gives the stored columns, last batch the status,
 amount and update time).  Applying a batch therefore costs the size of the
@@ -154,17 +154,17 @@ class DuplicateOrderError(ValueError):
 class CoreOrderStore:
     """Core orders kept current by committed batches of staged rows.
 
-    Layout below ``path``: ``rows/commit=N`` (cleaned rows of the batches of
-    commit N with their load time) and ``log/commit=N`` (the batches commit N
-    applied).  A commit counts only once its log entry exists, so a job that
-    stops half way leaves no trace; the next run rewrites that commit.
+    Layout below ``path``: ``rows/load=N`` (cleaned rows of the batches that run N
+    applied, with their load time) and ``log/load=N`` (one commit per batch, numbered in
+    load order).  Rows count only once their batch is in the log, so a job that stops
+    half way leaves no trace; the next run applies the batches after the last commit.
     Rerunning committed batches is a no-op.
 
     Compaction keeps reads proportional to the table rather than to its
-    load history: ``base/upto=N`` holds the fold of every commit up to N
+    load history: ``base/upto=N`` holds the fold of every run up to N
     (one row per order_id), recorded in ``base_log/upto=N`` once written.
-    Reads fold the newest recorded base with the commits after it.  With
-    ``compact_every`` set, a commit that leaves that many commits after the
+    Reads fold the newest recorded base with the runs after it.  With
+    ``compact_every`` set, a run that leaves that many runs after the
     base writes a new base.
     """
 
@@ -175,51 +175,54 @@ class CoreOrderStore:
 
     # -- reading -------------------------------------------------------
     def log(self) -> DataFrame:
-        """Committed batches: commit int, batch timestamp, rows long."""
+        """Commits: commit int, batch timestamp, rows long, load int."""
         try:
-            return self.spark.read.schema("batch timestamp, rows long, commit int") \
-                .parquet(self.path + "/log")
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path + "/log")
         except AnalysisException:
-            return self.spark.createDataFrame([], "batch timestamp, rows long, commit int")
+            return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def commits(self) -> list[int]:
-        # one row per commit, a few per day of loads: small by construction
-        return sorted(r[0] for r in self.log().select("commit").distinct().collect())
+    def loads(self) -> list[int]:
+        """Runs that committed something, a few per day: small by construction."""
+        return sorted(r[0] for r in self.log().select("load").distinct().collect())
+
+    def last_commit(self) -> int | None:
+        return self.log().agg(F.max("commit")).first()[0]
 
     def base_upto(self) -> int | None:
-        """The last commit folded into the newest recorded base, if any."""
+        """The last run folded into the newest recorded base, if any."""
         try:
             return self.spark.read.schema("upto int").parquet(self.path + "/base_log") \
                 .agg(F.max("upto")).first()[0]
         except AnalysisException:
             return None
 
-    def committed_rows(self) -> DataFrame:
-        commits = self.commits()
-        if not commits:
+    def _rows_of(self, loads: list[int]) -> DataFrame:
+        if not loads:
             return self.spark.createDataFrame([], _ROWS_SCHEMA)
-        upto = self.base_upto()
-        later = [c for c in commits if upto is None or c > upto]
-        rows = (self.spark.read.schema(_ROWS_SCHEMA).parquet(self.path + "/rows")
-                .where(F.col("commit").isin(later))) if later else None
+        return (self.spark.read.schema(_ROWS_SCHEMA).parquet(self.path + "/rows")
+                .where(F.col("load").isin(loads)))
+
+    def committed_rows(self) -> DataFrame:
+        loads, upto = self.loads(), self.base_upto()
         if upto is None:
-            return rows
+            return self._rows_of(loads)
         base = self.spark.read.schema(_ROWS_SCHEMA).parquet(f"{self.path}/base/upto={upto}")
-        return base if rows is None else base.unionByName(rows)
+        later = [n for n in loads if n > upto]
+        return base.unionByName(self._rows_of(later)) if later else base
 
     def compact(self) -> int | None:
-        """Fold all committed rows into a new base; returns the commit it reaches.
+        """Fold all committed rows into a new base; returns the run it reaches.
 
         The base counts only once its ``base_log`` entry is written, so a job
         lost half way leaves the previous base in force.
         """
-        commits = self.commits()
-        if not commits:
+        loads = self.loads()
+        if not loads:
             return None
-        upto = commits[-1]
+        upto = loads[-1]
         if self.base_upto() == upto:
             return upto
-        (fold_committed_rows(self.committed_rows()).withColumn("commit", F.lit(upto))
+        (fold_committed_rows(self.committed_rows()).withColumn("load", F.lit(upto))
          .write.mode("overwrite").parquet(f"{self.path}/base/upto={upto}"))
         self.spark.createDataFrame([(upto,)], "upto int").coalesce(1) \
             .write.mode("overwrite").parquet(f"{self.path}/base_log/upto={upto}")
@@ -229,53 +232,72 @@ class CoreOrderStore:
         """The core orders table as of the last commit."""
         return fold_core_rows(self.committed_rows())
 
+    def as_of(self, commit: int) -> DataFrame:
+        """The core orders table as it was after a commit, from the full history."""
+        batches = self.log().where(F.col("commit") <= commit).select(F.col("batch").alias("_first"))
+        return fold_core_rows(self._rows_of(self.loads()).join(batches, "_first", "left_semi"))
+
     # -- writing -------------------------------------------------------
     def apply(self, staging: DataFrame, batch_col: str = "ingested_at",
               quarantine_path: str | None = None) -> int:
-        """Apply every batch of ``staging`` not committed yet, as one commit.
+        """Apply every batch of ``staging`` not committed yet, one commit per batch.
 
-        Returns the number of batches applied.  Rows failing the not-null
-        checks go to ``quarantine_path`` when given.  Raises
-        DuplicateOrderError (and commits nothing) if a batch holds an
-        order_id in two different cleaned rows.
+        Returns the number of batches applied.  All pending batches are cleaned in one
+        pass and committed in load order.  Rows failing the not-null checks go to
+        ``quarantine_path`` when given.  If a batch holds an order_id in two different
+        cleaned rows, the batches before it are committed and DuplicateOrderError is
+        raised.
         """
         log = self.log().select(F.col("batch").alias(batch_col))
         pending = staging.join(log, on=batch_col, how="left_anti")
         if pending.isEmpty():
             return 0
-        commit = (max(self.commits()) + 1) if self.commits() else 0
-        rows_path = f"{self.path}/rows/commit={commit}"
+        load = max(self.loads(), default=-1) + 1
         if quarantine_path:
             (staging_rejects(pending).write.mode("overwrite")
-             .parquet(f"{quarantine_path}/commit={commit}"))
+             .parquet(f"{quarantine_path}/load={load}"))
         cleaned = clean_staged_orders(pending, batch_col=batch_col)
-        (cleaned.withColumn("_first", F.col("_batch")).withColumn("_last", F.col("_batch"))
-         .drop("_batch").write.mode("overwrite").parquet(rows_path))
-        written = self.spark.read.parquet(rows_path)
-        dups = (written.groupBy("_first", "order_id").count().where("count > 1")
-                .select("order_id", F.col("_first").alias("batch")).limit(20).collect())
-        if dups:
-            listed = ", ".join(f"{r['order_id']} @ {r['batch']}" for r in dups)
-            raise DuplicateOrderError(f"order_id repeated with different values in a batch: {listed}")
-        entries = (pending.groupBy(F.col(batch_col).alias("batch")).count()
-                   .withColumnRenamed("count", "rows"))
-        n = entries.count()
-        if n:
-            (entries.withColumn("commit", F.lit(commit)).coalesce(1)
-             .write.mode("overwrite").parquet(f"{self.path}/log/commit={commit}"))
-            upto = self.base_upto()
-            since = sum(1 for c in self.commits() if upto is None or c > upto)
-            if self.compact_every and since >= self.compact_every:
-                self.compact()
-        return n
-
-
+        written = self._write_rows(cleaned.withColumn("_first", F.col("_batch"))
+                                   .withColumn("_last", F.col("_batch")).drop("_batch"), load)
+        repeated = written.groupBy("_first", "order_id").count().where("count > 1")
+        conflict = repeated.orderBy("_first", "order_id").first()
+        batches = pending.groupBy(F.col(batch_col).alias("batch")).count()
+        if conflict:
+            batches = batches.where(F.col("batch") < F.lit(conflict["_first"]))
+            load += 1  # the rows just written are never committed
+            self._write_rows(written.where(F.col("_first") < F.lit(conflict["_first"])), load)
+        applied = self._commit(batches, load)
+        if conflict:
+            raise DuplicateOrderError("order_id repeated with different values in a batch: "
+                                      f"{conflict['order_id']} @ {conflict['_first']}")
+        upto = self.base_upto()
+        if self.compact_every and sum(upto is None or n > upto for n in self.loads()) >= self.compact_every:
+            self.compact()
+        return applied
+
+    def _write_rows(self, rows: DataFrame, load: int) -> DataFrame:
+        path = f"{self.path}/rows/load={load}"
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _commit(self, batches: DataFrame, load: int) -> int:
+        """Log each batch as a commit of its own, in load order."""
+        last = self.last_commit()
+        entries = [(i, r["batch"], r["count"]) for i, r in enumerate(
+            batches.orderBy("batch").collect(), 0 if last is None else last + 1)]  # one row per batch
+        if entries:
+            self.spark.createDataFrame(entries, "commit int, batch timestamp, rows long").coalesce(1) \
+                .write.mode("overwrite").parquet(f"{self.path}/log/load={load}")
+        return len(entries)
+
+
+_LOG_SCHEMA = "commit int, batch timestamp, rows long, load int"
 _ROWS_SCHEMA = (
     "order_id string, customer_id string, order_date date, order_status string, "
     "total_amount decimal(12,2), payment_method string, shipping_address string, city string, "
     "province string, postal_code string, is_first_order boolean, "
     "order_processing_time_hours double, dw_created_at timestamp, _first timestamp, "
-    "_last timestamp, commit int")
+    "_last timestamp, load int")
 
 
 def key_integrity(tables: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:

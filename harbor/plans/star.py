@@ -1,9 +1,9 @@
 """Star-schema jobs: dimensions, the order-line fact table and their checks.
 
-Dimensions and facts are written as tables in the workspace and read back,
-which also cuts the lineage of the downstream jobs.  Keys stay stable on
-reruns: stored product and location keys are kept, and customer versions
-and fact rows are keyed by a hash of their natural key.
+The tables come from the warehouse load (``harbor.plans.refresh``).  A job brings the
+tables it needs up to date and reads them, so jobs over unchanged sources share one load.
+Keys stay stable on reruns: stored product and location keys are kept, and customer
+versions and fact rows are keyed by a hash of their natural key.
 """
 
 from __future__ import annotations
@@ -12,85 +12,37 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from harbor.functions.columns import utc_date
-from harbor.functions.keys import has_repeated_values, hash_key, with_unique_keys
-from harbor.operators.dimensions import (attach_customer_version, customer_dimension,
-                                         date_dimension, fact_key_columns, location_dimension,
-                                         missing_references, order_line_facts, product_dimension)
-from harbor.operators.orders import clean_staged_orders, passes_checks
+
+from harbor.operators.dimensions import attach_customer_version
 from harbor.operators.sqljob import run_sql_script
 from harbor.operators.table_rules import check_table_rules
-from harbor.plans.warehouse import (CORE_ORDERS_UPSERT_SQL, core_orders, customer_totals,
-                                    latest_load_time, sql_file)
-from harbor.session import run_dir, state_dir
-from harbor.sources.tables import read_table
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+from harbor.plans.refresh import WarehouseLoad, fact_orphans
+from harbor.plans.warehouse import CORE_ORDERS_UPSERT_SQL, sql_file
+from harbor.session import state_dir
 
 
-def _replace_table(spark: SparkSession, df: DataFrame, folder: str, **write_opts) -> DataFrame:
-    """Write ``df`` as a new version below ``folder`` and point ``current`` at it.
-
-    A table is never overwritten while it is read: each load writes
-    ``v=<n+1>`` and then records it in ``current`` (one small file).
-    """
-    versions = _read_or_none(spark, folder + "/current")
-    n = versions.agg(F.max("v")).first()[0] if versions is not None else 0
-    target = f"{folder}/v={n + 1}"
-    w = df.write.mode("overwrite")
-    if write_opts.get("partition_by"):
-        w = w.partitionBy(*write_opts["partition_by"])
-    w.parquet(target)
-    spark.createDataFrame([(n + 1, target)], "v int, path string").coalesce(1) \
-        .write.mode("append").parquet(folder + "/current")
-    return spark.read.parquet(target)
-
-
-def _current_table(spark: SparkSession, folder: str) -> DataFrame | None:
-    versions = _read_or_none(spark, folder + "/current")
-    if versions is None:
-        return None
-    path = versions.orderBy(F.desc("v")).first()["path"]
-    return spark.read.parquet(path)
+def _load(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    return WarehouseLoad(spark, data_dir).run(list(names))
 
 
 def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day from the earliest to the latest order date of loadable staged rows."""
-    staging = read_table(spark, data_dir, "staging_orders").where(passes_checks())
-    day = utc_date("order_date")
-    return date_dimension(F.min(day), F.max(day), staging)
+    return _load(spark, data_dir, "dim_date")["dim_date"]
 
 
 def dim_products_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product dimension from the catalogue; stored keys are kept on reruns."""
-    folder = state_dir(spark, "dim_products", data_dir)
-    dim = product_dimension(read_table(spark, data_dir, "product_catalog"),
-                            _current_table(spark, folder))
-    return _replace_table(spark, dim, folder)
+    return _load(spark, data_dir, "dim_products")["dim_products"]
 
 
 def dim_locations_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location dimension from the cities and provinces of loadable orders."""
-    folder = state_dir(spark, "dim_locations", data_dir)
-    staging = read_table(spark, data_dir, "staging_orders")
-    kept = clean_staged_orders(staging, load_time=F.current_timestamp())
-    dim = location_dimension(kept, _current_table(spark, folder))
-    return _replace_table(spark, dim, folder)
+    return _load(spark, data_dir, "dim_locations")["dim_locations"]
 
 
 def dim_customers_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 customer dimension from the quarterly extracts, with order totals."""
-    folder = state_dir(spark, "dim_customers", data_dir)
-    snaps = read_table(spark, data_dir, "customer_snapshots")
-    totals = customer_totals(core_orders(spark, data_dir))
-    return _replace_table(spark, customer_dimension(snaps, totals), folder)
+    return _load(spark, data_dir, "dim_customers")["dim_customers"]
 
 
 def fact_orders_load(spark: SparkSession, data_dir: str,
@@ -99,72 +51,29 @@ def fact_orders_load(spark: SparkSession, data_dir: str,
 
     Lines whose order is not in core orders go to a quarantine table.
     """
-    core = core_orders(spark, data_dir)
-    lines = read_table(spark, data_dir, "order_lines")
-    when = load_time or latest_load_time(read_table(spark, data_dir, "staging_orders"))
-    products = dim_products_load(spark, data_dir)
-    locations = dim_locations_load(spark, data_dir)
-    customers = dim_customers_scd2(spark, data_dir)
-    facts = order_line_facts(lines, core, products, locations, customers,
-                             F.lit(when).cast("timestamp"))
-    cols = fact_key_columns()
-
-    def layout(keyed: DataFrame) -> DataFrame:
-        # rebalance on the partition column: adaptive execution splits a hot
-        # month over several writers and packs small months together, so the
-        # file count follows the data, not tasks x months
-        return keyed.select(
-            "order_key", "order_id", "line_no", "customer_key", "product_key", "date_key",
-            "location_key", "quantity", "unit_price", "discount_amount", "net_revenue",
-            "profit_margin", "dw_created_at", "dw_updated_at",
-            F.trunc("order_date", "month").alias("order_month")).hint("rebalance", "order_month")
-
-    out = run_dir(spark, "fact_orders")
-    lines.join(core.select("order_id"), "order_id", "left_anti") \
-        .write.mode("overwrite").parquet(out + "_quarantine")
-    folder = state_dir(spark, "fact_orders", data_dir)
-    # the joins run once: rows are written with their hash keys, and only the
-    # stored key column is read back to prove the keys unique
-    stored = _replace_table(spark, layout(facts.withColumn("order_key", hash_key(cols))),
-                            folder, partition_by=["order_month"])
-    if has_repeated_values(stored, "order_key"):
-        # a 63-bit hash collision: re-hash the colliding rows, store a new version
-        stored = _replace_table(spark, layout(with_unique_keys(facts, cols, "order_key")),
-                                folder, partition_by=["order_month"])
-    return stored.drop("order_month")
+    loaded = WarehouseLoad(spark, data_dir, load_time).run(["fact_orders", "line_rejects"])
+    return loaded["fact_orders"].drop("order_month")
 
 
 def fact_referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose foreign keys are null or missing from their dimension."""
-    facts = fact_orders_load(spark, data_dir)
-    def folder(name: str) -> str:
-        return state_dir(spark, name, data_dir)
-
-    dims = {
-        "customer_key": (_current_table(spark, folder("dim_customers")), "customer_key"),
-        "product_key": (_current_table(spark, folder("dim_products")), "product_key"),
-        "date_key": (dim_date_build(spark, data_dir), "date_key"),
-        "location_key": (_current_table(spark, folder("dim_locations")), "location_key"),
-    }
-    return missing_references(facts, dims)
+    return fact_orphans(_load(spark, data_dir, "fact_orders", "dim_date"))
 
 
 def orders_customer_segment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each core order with the customer segment valid on its order date."""
-    core = core_orders(spark, data_dir).select("order_id", "customer_id", "order_date")
-    dim = dim_customers_scd2(spark, data_dir)
-    return attach_customer_version(core, dim).select(
+    loaded = _load(spark, data_dir, "core_orders", "dim_customers")
+    core = loaded["core_orders"].select("order_id", "customer_id", "order_date")
+    return attach_customer_version(core, loaded["dim_customers"]).select(
         "order_id", "customer_id", "order_date", "customer_key", "customer_segment")
 
 
 def revenue_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net revenue, lines and orders by the customer segment at order time."""
-    facts = fact_orders_load(spark, data_dir)
-    dim = _current_table(spark, state_dir(spark, "dim_customers", data_dir))
-    seg = dim.select("customer_key", F.lower("customer_segment").alias("segment"))
-    joined = facts.join(seg, "customer_key", "left")
-    month = F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
-    return joined.groupBy(month.alias("month"), "segment").agg(
+    loaded = _load(spark, data_dir, "fact_orders")
+    seg = loaded["dim_customers"].select("customer_key", F.lower("customer_segment").alias("segment"))
+    joined = loaded["fact_orders"].join(seg, "customer_key", "left")
+    return joined.groupBy(F.col("order_month").alias("month"), "segment").agg(
         F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(18,2)").alias("net_revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.countDistinct("order_id").alias("orders"))
@@ -201,19 +110,9 @@ def star_schema_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = state_dir(spark, "star_schema", data_dir)
     names = create_star_schema(spark, root, "star_" + root.rsplit("/", 1)[-1])
-    fact_orders_load(spark, data_dir)
-    def current(name: str) -> DataFrame:
-        return _current_table(spark, state_dir(spark, name, data_dir))
-
-    loads = {
-        "dim_date": dim_date_build(spark, data_dir),
-        "dim_products": current("dim_products"),
-        "dim_locations": current("dim_locations"),
-        "dim_customers": current("dim_customers"),
-        "fact_orders": current("fact_orders"),
-    }
-    for logical, df in loads.items():
-        _fill(spark, names[logical], df)
+    loads = _load(spark, data_dir, *STAR_TABLES)
+    for logical in STAR_TABLES:
+        _fill(spark, names[logical], loads[logical])
     return check_table_rules(spark, names)
 
 

@@ -112,7 +112,7 @@ def test_compacted_store_equals_full_history(spark, tmp_path):
         assert full.apply(b) == compacted.apply(b) == 1
         assert sorted(map(tuple, compacted.current().collect())) == \
             sorted(map(tuple, full.current().collect()))
-    assert compacted.base_upto() == max(compacted.commits()) and full.base_upto() is None
+    assert compacted.base_upto() == max(compacted.loads()) and full.base_upto() is None
     before = sorted(map(tuple, compacted.current().collect()))
     assert compacted.apply(commits[1]) == 0                  # rerun after compaction: no change
     assert sorted(map(tuple, compacted.current().collect())) == before
@@ -131,7 +131,23 @@ def test_upsert_rejects_conflicting_rows_in_one_batch(spark, tmp_path):
     store = CoreOrderStore(spark, str(tmp_path / "core"))
     with pytest.raises(DuplicateOrderError):
         store.apply(bad)
-    assert store.commits() == []
+    assert store.loads() == []
+
+
+def test_every_batch_is_its_own_commit(spark, tmp_path):
+    import datetime as dt
+    t = dt.datetime(2024, 1, 1, 9)
+    rows = [dict(order_id="o1", customer_id="c", order_date=t, order_status=f"s{d}", ingested_at=dt.datetime(2024, 1, d))
+            for d in (4, 2, 3, 6, 7)]
+    # made-up conflict: the batch of the 6th holds one order in two versions
+    rows.append(dict(order_id=" o1", customer_id="c", order_date=t, order_status="other", ingested_at=dt.datetime(2024, 1, 6)))
+    store = CoreOrderStore(spark, str(tmp_path / "core"))
+    for _ in range(2):  # the second run goes on from the last commit and stops again
+        with pytest.raises(DuplicateOrderError, match="o1 @ 2024-01-06"):
+            store.apply(_staged(spark, rows))
+        assert [(r.commit, r.batch.day) for r in store.log().orderBy("commit").collect()] == [(0, 2), (1, 3), (2, 4)]
+        assert [store.as_of(i).first().order_status for i in range(3)] == ["S2", "S3", "S4"]
+        assert store.current().first().order_status == "S4"
 
 
 def test_sql_job_matches_sql(spark, sf001):
