@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from harbor.operators import classify as K
 from harbor.operators import text as X
 from harbor.functions.text import tokens, without_stop_words
+from harbor.published import job_table
 from harbor.session import run_dir, state_dir
 from harbor.sources.tables import read_table
 
@@ -45,9 +46,8 @@ def _clean_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and bigram vocabulary within the document-frequency bounds, ≤ 1000 terms."""
-    path = state_dir(spark, "tfidf_vocabulary", data_dir)
-    X.vocabulary(_clean_docs(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return job_table(spark, data_dir, "tfidf_vocabulary", ["reviews"],
+                     lambda: X.vocabulary(_clean_docs(spark, data_dir)))
 
 
 def _vocab(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +61,13 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = _clean_docs(spark, data_dir)
     vocab = _vocab(spark, data_dir)
-    _store_vectors(spark, data_dir, docs, vocab)
+    _vectors(spark, data_dir)
     return X.tfidf_long(docs, vocab)
 
 
-def _store_vectors(spark: SparkSession, data_dir: str, docs: DataFrame, vocab: DataFrame) -> str:
-    path = state_dir(spark, "tfidf_vectors", data_dir)
-    X.tfidf_vectors(docs, vocab).write.mode("overwrite").parquet(path)
-    return path
+def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return job_table(spark, data_dir, "tfidf_vectors", ["reviews"],
+                     lambda: X.tfidf_vectors(_clean_docs(spark, data_dir), _vocab(spark, data_dir)))
 
 
 def tfidf_vocabulary_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +126,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    docs = _clean_docs(spark, data_dir)
-    path = _store_vectors(spark, data_dir, docs, _vocab(spark, data_dir))
-    vectors = spark.read.parquet(path)
+    vectors = _vectors(spark, data_dir)
     labels = sentiment_labels(spark, data_dir).select(
         "review_id", (F.col("sentiment_label") - 1).cast("double").alias("label"))
     split = review_train_test_split(spark, data_dir)

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from harbor.session import state_dir
+from harbor.sources.tables import table_path
+
 _MANIFEST = "version int, name string, path string, stamp string"
 
 
@@ -72,7 +75,18 @@ class PublishedTables:
         self.publish({name: (path, stamp)})
         return self.spark.read.parquet(path)
 
-    def current_or(self, name: str, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def current_or(self, name: str, stamp: str, build: Callable[[], DataFrame],
+                   partition_by: list[str] | None = None) -> DataFrame:
         """The current version if it has this stamp, else a new one."""
         entry = self.manifest().get(name)
-        return self.spark.read.parquet(entry[0]) if entry and entry[1] == stamp else self.replace(name, build(), stamp)
+        if entry and entry[1] == stamp:
+            return self.spark.read.parquet(entry[0])
+        return self.replace(name, build(), stamp, partition_by)
+
+
+def job_table(spark: SparkSession, data_dir: str, name: str, sources: list[str], build: Callable[[], DataFrame],
+              *settings: object, partition_by: list[str] | None = None) -> DataFrame:
+    """A table that a job keeps for ``data_dir``, built again when one of the raw tables
+    in ``sources`` or a setting has changed."""
+    stamp = source_stamp(spark, [table_path(data_dir, s) for s in sources], *settings)
+    return PublishedTables(spark, state_dir(spark, name, data_dir)).current_or(name, stamp, build, partition_by)
