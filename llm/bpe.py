@@ -62,8 +62,10 @@ DECODE_SQL = """
     GROUP BY text_no ORDER BY text_no
 """
 
-#: The recursion keeps every round, so longer words are contracted table by table.
+#: The recursion takes a round for each contraction of a word.  In longer words, such as
+#: encoded data, all pairs of the lowest rank are contracted in one step where that is safe.
 LONG_WORD_BYTES = 300
+_NO_PAIR = np.iinfo(np.int64).max
 
 
 class BytePairs:
@@ -74,6 +76,9 @@ class BytePairs:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         merges = np.array([(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                            for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks])
+        keys = merges[:, 0] << 32 | merges[:, 1]
+        order = np.argsort(keys)
+        self.pair_keys, self.pair_ranks = keys[order], merges[order, 2]
         self.byte_ids = np.array([ranks[bytes([i])] for i in range(256)])
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
         self._table("merges", left_token=merges[:, 0], right_token=merges[:, 1], rank=merges[:, 2])
@@ -94,15 +99,35 @@ class BytePairs:
                     pos=np.arange(len(data)),
                     token=self.byte_ids[data])
 
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair of tokens, ``_NO_PAIR`` if it can't merge."""
+        keys = left.astype(np.int64) << 32 | right
+        place = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[place] == keys, self.pair_ranks[place], _NO_PAIR)
+
     def _long_word(self, word: bytes) -> bytes:
-        self._rows_of_bytes([word])
-        self.db.execute("CREATE OR REPLACE TABLE state AS SELECT *, 0 AS round FROM word_bytes")
-        while True:
-            self.db.execute(f"CREATE OR REPLACE TABLE contracted AS {CONTRACT_SQL}")
-            if not self.db.execute("SELECT count(*) FROM contracted").fetchall()[0][0]:
-                tokens = self.db.execute("SELECT token FROM state ORDER BY pos").fetchnumpy()
-                return tokens["token"].astype("<u4").tobytes()
-            self.db.execute("CREATE OR REPLACE TABLE state AS SELECT * FROM contracted")
+        """Contract pairs from the left, as many of the lowest rank at once as give no pair
+        of a lower one, which would have to go first."""
+        tokens = self.byte_ids[np.frombuffer(word, dtype=np.uint8)]
+        ranks = self._ranks(tokens[:-1], tokens[1:])
+        while len(ranks) and (low := ranks.min()) < _NO_PAIR:
+            at = np.flatnonzero(ranks == low)
+            # Of pairs that overlap, as in a run of one token, every second one goes.
+            first = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, np.arange(len(at)), 0))
+            at = at[(np.arange(len(at)) - first) % 2 == 0]
+            merged = np.full(len(at), low)
+            beside = np.concatenate((tokens, [-1]))  # no token has this id
+            ahead = np.minimum(self._ranks(beside[at - 1], merged), self._ranks(merged, beside[np.minimum(at + 2, len(tokens))]))
+            ahead[1:][np.diff(at) == 2] = np.minimum(ahead[1:], self._ranks(merged, merged)[1:])[np.diff(at) == 2]
+            if (ahead < low).any():
+                at = at[:(ahead < low).argmax() + 1]
+            tokens[at] = low
+            tokens, ranks = np.delete(tokens, at + 1), np.delete(ranks, at)
+            at = at - np.arange(len(at))
+            new = np.concatenate((at - 1, at))
+            new = new[(new >= 0) & (new < len(ranks))]
+            ranks[new] = self._ranks(tokens[new], tokens[new + 1])
+        return tokens.astype("<u4").tobytes()
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids (little-endian unsigned 32-bit) of distinct, non-empty words."""

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """Weights over standardised values, their squares and products."""
+    """Weights over standardised values, their squares and products.  Values beyond those
+    it was fitted on count as the outermost of them: a curve says nothing out there."""
 
     centre: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
 
     def _terms(self, values: np.ndarray) -> np.ndarray:
-        x = np.clip((np.atleast_2d(values) - self.centre) / self.scale, -8, 8)
+        x = (np.clip(np.atleast_2d(values), self.lowest, self.highest) - self.centre) / self.scale
         i, j = np.triu_indices(x.shape[1])
         return np.column_stack([np.ones(len(x)), x, x[:, i] * x[:, j]])
 
@@ -33,9 +36,10 @@ def calibrate(values: np.ndarray, positive: np.ndarray, ridge: float = 1.0,
     ``share`` is the positive share where the scores will be used; rows are weighted
     to it when they were sampled at another one."""
     values, positive = np.atleast_2d(values).astype(float), np.asarray(positive, dtype=float)
-    spread = values.std(axis=0) if len(values) else np.ones(values.shape[1])
-    model = Calibration(values.mean(axis=0) if len(values) else np.zeros(values.shape[1]),
-                        np.where(spread > 1e-9, spread, 1.0), np.zeros(0))
+    known = values if len(values) else np.zeros((1, values.shape[1]))
+    spread = known.std(axis=0)
+    model = Calibration(known.mean(axis=0), np.where(spread > 1e-9, spread, 1.0), np.zeros(0),
+                        known.min(axis=0), known.max(axis=0))
     terms = model._terms(values)
     both = 0 < positive.sum() < len(positive)
     weight = np.ones(len(positive))
@@ -65,4 +69,4 @@ def calibrate(values: np.ndarray, positive: np.ndarray, ridge: float = 1.0,
             if now - after < 1e-7 * (1 + abs(now)):
                 break
             weights, now = weights - size * step, after
-    return Calibration(model.centre, model.scale, weights)
+    return replace(model, weights=weights)

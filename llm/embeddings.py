@@ -199,7 +199,7 @@ def _find(least: float):
         places = place.reindex(own).fillna(-1).to_numpy(dtype=int)
         there, here = (np.stack(rows.shards).reshape(len(rows), -1, 2) for rows in (data, queries))
         nodes, at = np.unique(np.concatenate((ids, own)), return_inverse=True)
-        links, pairs = np.zeros(len(own), dtype=np.int64), []
+        links, back, pairs = np.zeros(len(own), dtype=np.int64), np.zeros(len(ids), dtype=np.int64), []
         for a in range(0, len(own), 1000):
             q = _matrix(queries.unit[a:a + 1000])
             _, within = _search(small, graph, start, q.astype(np.float32), least - 1e-4,
@@ -215,9 +215,12 @@ def _find(least: float):
             fresh = ~(there[node, :key[0]] == here[query, :key[0], :1]).any(axis=(1, 2))
             query, node = query[fresh], node[fresh]
             links += np.bincount(query, data.copies.to_numpy()[node], len(own)).astype(np.int64)
+            # A node that isn't searched for where the query is stored can't find it.
+            blind = ~(there[node, :, :1] == here[query]).any(axis=(1, 2))
+            back += np.bincount(node[blind], queries.copies.to_numpy()[query[blind]], len(ids)).astype(np.int64)
         label = nodes[_local_components(*(np.concatenate(p) for p in zip(*pairs)), len(nodes))]
-        counts = pd.Series(links, index=own)
-        return pd.DataFrame({"node": nodes, "links": counts.reindex(nodes, fill_value=0).to_numpy(), "label": label})
+        counts = np.bincount(at, np.concatenate((back, links)), len(nodes)).astype(np.int64)
+        return pd.DataFrame({"node": nodes, "links": counts, "label": label})
 
     return run
 
@@ -281,7 +284,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     members = (placed.select("*", F.posexplode("shards").alias("place", "shard")).where("shard >= 0")
                .withColumn("at", F.floor(F.col("place") / 2).cast("int")))
     tiles = members.groupBy(*shard).agg(F.ceil(F.count("*") / TILE_VECTORS).cast("int").alias("tiles"))
-    queries = (members.where("place % 2 = 0").drop("copies", "place").join(tiles, shard)
+    queries = (members.where("place % 2 = 0").drop("place").join(tiles, shard)
                .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles"))
     members = (members.join(tiles, shard)
                .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int")).drop("tiles", "place"))

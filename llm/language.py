@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harbor.session import run_dir
+from llm.memory import release_memory
 from llm.words import slices
 
 ORDER = 4
 DISCOUNT = 0.75
 NO_LANGUAGE = "und"
 
-_LETTERS = np.array([chr(i).isalpha() for i in range(1 << 16)])
+_LETTERS = np.array([chr(i).isalpha() for i in range(0x110000)])
 _SPACE = np.uint64(32)
 
 
@@ -39,11 +40,11 @@ def packed_sequences(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     where the sequences of each text start.  Runs of other characters than letters
     count as one space; every text starts and ends with one."""
     joined = " ".join(t.lower() if t else "" for t in texts) + " "
-    codes = np.minimum(np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4"), 0xFFFF)
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype="<u4")
     ends = np.cumsum([len(t.lower()) + 1 if t else 1 for t in texts])
-    letter = _LETTERS[codes] | (codes == 0xFFFF)
+    letter = _LETTERS[codes]
     keep = letter | np.concatenate(([False], letter[:-1]))
-    x = np.where(letter, codes, 32).astype(np.uint64)[keep]
+    x = np.where(letter, np.minimum(codes, 0xFFFF), 32).astype(np.uint64)[keep]
     starts = np.concatenate(([0], np.cumsum(keep)))[np.concatenate(([0], ends))]
     packed = x.copy()
     for back in range(1, ORDER):
@@ -117,6 +118,9 @@ class LanguageModel:
         """Per text ``language`` (``und`` without a letter), ``score`` (0 to 1) and
         ``rejected``."""
         names, scores, rejected = [], [], []
+        if not self.languages:
+            names, scores, rejected = [NO_LANGUAGE] * len(texts), [0.0] * len(texts), [True] * len(texts)
+            texts = []
         for a, b in slices([len(t or "") for t in texts], 500_000):
             packed, starts = packed_sequences(texts[a:b])
             sizes = np.diff(starts)
@@ -227,13 +231,14 @@ def _usual_bits(counts: DataFrame, model: LanguageModel) -> dict[str, float]:
 
 
 def fit(labelled: DataFrame, language: str = "lang") -> LanguageModel:
-    """Estimate the models from all rows with a text and a language."""
+    """Estimate the models from all rows with a text and a language.  Without any, every
+    text is ``und``."""
     spark, folder = labelled.sparkSession, run_dir(labelled.sparkSession, "language-counts")
     count_sequences(labelled, language).write.parquet(folder)
     counts = spark.read.parquet(folder)
     languages = sorted(r.language for r in counts.select("language").distinct().collect())
     if not languages:
-        raise ValueError("no labelled text to learn a language from")
+        return LanguageModel([], {}, np.zeros(1))
     model = _store(_tables(counts), languages)
     model.symbols = len(np.unique(model.column("keys", 0))) + 1
     usual = _usual_bits(counts, model)
@@ -252,6 +257,7 @@ def identify(documents: DataFrame, model: LanguageModel, language: str = "langua
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             yield shared.value.predict(texts.tolist())
+        release_memory()
 
     # Not to be run again by a filter on the result.
     return (documents.withColumn("_found", found.asNondeterministic()("text"))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from harbor.session import run_dir
 from llm.components import components
+from llm.memory import release_memory
 from llm.words import mix, shingle_sets, slices
 
 GROUPS = 12
@@ -64,6 +65,7 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                     [batch.column(0)[a:b], pa.array(sizes, pa.int64()), pa.array(whole[0].view("i8")),
                      pa.array(whole[1].view("i8")), pa.array(groups, pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_a", "set_b", "minima"])
+        release_memory()
 
     return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, minima array<bigint>")
@@ -99,6 +101,7 @@ def _confirm_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int)
                     common = len(np.intersect1d(x, y, assume_unique=True))
                     keep[start + i] = _linked(common, len(x), len(y), percent)
             yield batch.select([0, 1]).filter(pa.array(keep))
+        release_memory()
 
     return both.mapInArrow(run, "a bigint, b bigint")
 

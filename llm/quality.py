@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from llm.calibration import Calibration, calibrate
+from llm.memory import release_memory
 from llm.samples import labelled_texts, positive_share
 
 DICTIONARY_BYTES = 400_000
@@ -55,6 +56,15 @@ class QualityModel:
         return self.calibration(self.measure(texts)) if texts else np.zeros(0)
 
 
+def _spread(text: bytes, most: int, piece: int = 100) -> bytes:
+    """About ``most`` bytes of a text, in pieces from all over it."""
+    if len(text) <= most:
+        return text
+    count = max(1, most // piece)
+    starts = np.linspace(0, len(text) - piece, count).astype(int).tolist()
+    return b"".join(text[i:i + piece] for i in starts)
+
+
 def fit(examples: list[tuple[str, int]], share: float | None = None) -> QualityModel:
     """A model from (text, 1 for good or 0 for bad) examples; every second one
     fills a dictionary, the others calibrate.  ``share`` is that of good texts
@@ -62,7 +72,7 @@ def fit(examples: list[tuple[str, int]], share: float | None = None) -> QualityM
     def dictionary(kind: int) -> bytes:
         texts = [t.encode() for t, label in examples[::2] if label == kind]
         share = max(200, DICTIONARY_BYTES // max(1, len(texts)))
-        return b"".join(t[:share] for t in texts)[:DICTIONARY_BYTES] or b"no example"
+        return b"".join(_spread(t, share) for t in texts)[:DICTIONARY_BYTES] or b"no example"
 
     model = QualityModel((dictionary(0), dictionary(1)))
     rest = examples[1::2]
@@ -80,6 +90,7 @@ def score(documents: DataFrame, model: QualityModel, column: str = "quality_scor
     def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(shared.value.score(texts.tolist()))
+        release_memory()
 
     # Not to be run again by a filter on the score.
     return documents.withColumn(column, probability.asNondeterministic()("text"))

@@ -26,6 +26,20 @@ def test_links_match_full_comparison(spark):
     assert embeddings.recall(frame, result) >= 0.9
 
 
+def test_links_count_on_both_sides(spark):
+    """Made-up vectors in many shards: whoever is linked by another counts the link too."""
+    draw = np.random.default_rng(7)
+    centres = draw.normal(size=(700, 12))
+    x = np.concatenate([centres + 0.12 * draw.normal(size=centres.shape) for _ in range(5)])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = embeddings.near_duplicates(frame).toPandas().set_index("vec_id").sort_index()
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert (found.n_links <= near).all() and found.n_links.sum() >= 0.97 * near.sum()
+    together = found.groupby("component_id").n_links.transform("size") > 1
+    assert (found.n_links[together] > 0).all()
+
+
 def test_no_vectors(spark):
     frame = spark.createDataFrame([(1, None)], "vec_id long, embedding array<float>")
     assert embeddings.near_duplicates(frame).first().n_links == 0

@@ -12,8 +12,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from llm import (bpe, fingerprints, language, minhash, packing, quality, substrings, token_files,
-                 toxicity)
+from llm import (bpe, fingerprints, language, minhash, packing, quality, samples, substrings,
+                 token_files, toxicity)
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "\n", "a", "a  b", " a\n\n b \t c\n", "x" * 700, "it's 'll\r\n ok", "日本語 テキスト é́",
@@ -50,6 +50,18 @@ def test_byte_pair_ids_and_round_trip(documents):
         assert bytes(found[r.doc_id].decoded).decode() == (r.text or "")
 
 
+def test_long_words():
+    """Made-up words without a break, as encoded data has them."""
+    path, draw = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken"), random.Random(8)
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, open(path, "rb"))}
+    plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = ["".join(draw.choices(letters, k=100_000)), "a" * 5001, "ab" * 900, "the" * 500, "日本語" * 300]
+    words += ["".join(draw.choices(draw.sample(letters, draw.randint(1, 9)), k=700)) for _ in range(50)]
+    found = bpe.BytePairs(path).encode_words(words)
+    assert all(np.frombuffer(found[w], "<u4").tolist() == plain.encode_ordinary(w) for w in words)
+
+
 def test_token_files_hold_every_id(spark, documents):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
@@ -159,8 +171,9 @@ def test_classifiers_on_held_out_texts(spark):
     model = language.fit(frame.where("doc_id < 150"))
     found = language.identify(frame.where("doc_id >= 150"), model).toPandas()
     assert (found.language == found.lang).mean() > 0.95 and not found.language_rejected.any()
-    odd = model.predict([None, "", "12 !"])
-    assert odd.language.tolist() == ["und"] * 3 and odd.rejected.all()
+    odd = model.predict([None, "", "12 !", "👍 😀", "𝟙 𐍈"])
+    assert odd.language.tolist()[:4] == ["und"] * 4 and odd.rejected[:4].all()
+    assert odd.language[4] != "und"  # the last character is a Gothic letter
 
     good = [(t, 1) for _, t, _ in rows[:150]]
     bad = [(t.upper().replace(" ", "!! "), 0) for _, t, _ in rows[150:300]]
@@ -205,8 +218,37 @@ def test_scores_follow_the_share_of_all_labels(spark):
         assert kind.fit_on(documents, labels, per_class=40).score(["same words"])[0] == pytest.approx(0.75, abs=0.03)
 
 
+def test_dictionaries_take_all_of_a_text():
+    """Made-up texts that turn bad after a clean opening."""
+    draw = random.Random(9)
+    clean = lambda: " ".join("".join(draw.choices("abcdef", k=5)) for _ in range(400))
+    junk = lambda: " ".join("".join(draw.choices("XYZ!", k=5)) for _ in range(400))
+    model = quality.fit(draw.sample([(clean() + clean(), 1) for _ in range(300)]
+                                    + [(clean() + junk(), 0) for _ in range(300)], 600))
+    assert model.score([junk()])[0] < 0.3 < 0.7 < model.score([clean()])[0]
+
+
+def test_labelled_texts_are_taken_from_all_over(spark):
+    text = "".join(f"{i:06d} " for i in range(20_000))
+    documents = spark.createDataFrame([(1, text), (2, "short"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, 0), (4, None)], "doc_id long, quality int")
+    found = dict(map(reversed, samples.labelled_texts(documents, labels, "quality", 10)))
+    assert found[0] == "short" and len(found[1]) == 50_000
+    assert found[1][:500] == text[:500] and found[1][-500:] == text[-500:]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
+    ranks = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
+    assert bpe.token_digests(empty, ranks).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    text = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    unknown = language.fit(text.withColumn("lang", F.lit(None).cast("string")))
+    assert language.identify(text, unknown).first().language == "und"
+    assert language.identify(empty, unknown).count() == 0
+    for kind in (quality, toxicity):
+        model = kind.fit_on(empty, labels)
+        assert kind.score(empty, model).count() == 0 and 0 <= kind.score(text, model).first()[-1] <= 1
     assert minhash.near_duplicates(empty).count() == 0
     assert substrings.repeat_report(empty).count() == 0
     assert fingerprints.edited_fingerprints(empty).count() == 0
