@@ -104,6 +104,49 @@ def customer_dimension(snapshots: DataFrame, totals: DataFrame) -> DataFrame:
         "effective_date", "expiration_date", "is_current")
 
 
+HISTORY_RULES = {"one current version": "not_one_current", "no overlap": "overlaps", "no gap": "gap"}
+
+
+def check_history(dim: DataFrame) -> DataFrame:
+    """Customer versions with a flag for each rule of ``HISTORY_RULES`` that they break.
+
+    A version is valid from effective_date up to, not including, expiration_date, or
+    without end.  Overlaps are found from a version's neighbours in start order.  For gaps,
+    starts and ends are swept by day: their running sum is the number of valid versions.
+    """
+    customer = Window.partitionBy("customer_id")
+    end = F.coalesce("expiration_date", F.lit("9999-12-31").cast("date"))
+    rows = (dim.withColumn("_end", end).withColumn("_real", F.col("effective_date") < F.col("_end"))
+            .withColumn("not_one_current", F.count_if("is_current").over(customer) != 1))
+    ordered = Window.partitionBy("customer_id", "_real").orderBy("effective_date", "_end")
+    before = F.max("_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = F.col("_real") & (F.coalesce(before > F.col("effective_date"), F.lit(False))
+                                 | F.coalesce(F.lead("effective_date").over(ordered) < F.col("_end"), F.lit(False)))
+    rows = rows.withColumn("overlaps", overlaps).withColumn("_last", F.max("effective_date").over(customer))
+    change = rows.where("_real").select("customer_id", F.explode(F.array(
+        F.struct(F.col("effective_date").alias("day"), F.lit(1).alias("n")),
+        F.struct(F.col("_end").alias("day"), F.lit(-1).alias("n")))).alias("c"))
+    per_day = change.groupBy("customer_id", F.col("c.day").alias("_end")).agg(F.sum("c.n").alias("n"))
+    valid = per_day.select("customer_id", "_end", F.sum("n").over(customer.orderBy("_end")).alias("_valid"))
+    followed = F.col("expiration_date").isNotNull() & (F.col("_last") > F.col("expiration_date"))
+    # A version without a real span has no day of its own in the sweep, nor can it leave a gap.
+    return (rows.join(valid, ["customer_id", "_end"], "left")
+            .withColumn("gap", followed & F.coalesce(F.col("_valid") == 0, F.lit(False)))
+            .drop("_end", "_real", "_last", "_valid"))
+
+
+def history_report(checked: DataFrame) -> DataFrame:
+    """One row per rule: customers, versions and violations.  The rule on current versions
+    counts customers, the others versions."""
+    broken = [F.count_distinct(F.when(F.col(flag), F.col("customer_id"))) if flag == "not_one_current"
+              else F.count_if(flag) for flag in HISTORY_RULES.values()]
+    counts = checked.agg(F.count_distinct("customer_id").alias("customers"), F.count(F.lit(1)).alias("versions"),
+                         F.array(*[F.struct(F.lit(rule).alias("rule"), n.alias("violations"))
+                                   for rule, n in zip(HISTORY_RULES, broken)]).alias("rules"))
+    return counts.select("customers", "versions", F.explode("rules").alias("r")).select(
+        "r.rule", "customers", "versions", "r.violations")
+
+
 def valid_on(dim: DataFrame, day: Column) -> Column:
     """The as-of condition: effective_date ≤ day < expiration_date (open end)."""
     return (dim["effective_date"] <= day) & (dim["expiration_date"].isNull() | (day < dim["expiration_date"]))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from harbor.functions.columns import norm_key
+from harbor.functions.columns import norm_key, utc_date
 
 
 def current_models(models: DataFrame) -> DataFrame:
@@ -91,6 +91,30 @@ def score_requests(requests: DataFrame, models: DataFrame) -> tuple[DataFrame, D
     return split_decisions(decided_requests(requests, models))
 
 
+def latest_outcomes(outcomes: DataFrame) -> DataFrame:
+    """(request_id, actual_gmv): the outcome observed last, at equal times the larger one;
+    null where that isn't a number."""
+    known = F.when(~F.isnan("actual_gmv"), F.col("actual_gmv"))
+    order = F.struct("observed_at", known.isNotNull(), known)
+    return outcomes.groupBy("request_id").agg(F.max_by(known, order).alias("actual_gmv"))
+
+
+def served_accuracy(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per city and month of the scored requests: errors over those with an outcome, and
+    how many outcomes lie in the interval that was served."""
+    f = F.col("predicted_gmv")
+    y = F.when(~F.isnan(f), F.col("actual_gmv"))
+    rows = scored.join(latest_outcomes(outcomes), "request_id", "left").select(
+        "city", F.trunc(utc_date("ts"), "month").alias("month"), y.alias("y"), (y - f).alias("error"),
+        F.col("confidence_interval.lower").alias("a"), F.col("confidence_interval.upper").alias("b"))
+    error = F.abs("error")
+    return rows.groupBy("city", "month").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("y").alias("matched"), F.avg(error).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        (100 * F.avg(error / F.greatest(F.abs("y"), F.lit(1e-8)))).alias("mape"),
+        F.count_if(F.col("y").between(F.least("a", "b"), F.greatest("a", "b"))).alias("inside_band"))
+
+
 def latency_buckets(latency: Column) -> list[Column]:
     """Counts of latency (seconds) in ≤1, (1,5], (5,60] and >60."""
     return [F.count_if(latency <= 1).alias("latency_le_1s"),

@@ -44,6 +44,17 @@ def run_metric_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.metric_pivot(read_table(spark, data_dir, "training_history"))
 
 
+def early_stopping_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Epochs that early stopping would have saved each training run, and the improvement missed."""
+    return R.replay_early_stopping(run_metric_pivot(spark, data_dir))
+
+
+def served_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the GMV predicted for requests against the GMV measured later, per city and month."""
+    scored = S.split_decisions(_decided(spark, data_dir))[0]
+    return S.served_accuracy(scored, read_table(spark, data_dir, "gmv_outcomes"))
+
+
 # Reference SQL (DuckDB).
 
 CURRENT_CITY_MODELS_SQL = """
@@ -95,6 +106,21 @@ SELECT run_id, min(experiment) AS experiment,
 FROM v GROUP BY run_id
 """
 
+SERVED_FORECAST_ACCURACY_SQL = f"""
+WITH scored AS ({REQUEST_BATCH_SCORING_SQL}),
+outcomes AS (SELECT request_id, actual_gmv AS y FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY observed_at DESC,
+                               actual_gmv IS NOT NULL AND NOT isnan(actual_gmv) DESC, actual_gmv DESC) AS rn
+  FROM gmv_outcomes) WHERE rn = 1 AND actual_gmv IS NOT NULL AND NOT isnan(actual_gmv)),
+j AS (SELECT s.city, CAST(date_trunc('month', timezone('UTC', s.ts)) AS DATE) AS month, s.predicted_gmv AS f,
+             CASE WHEN NOT isnan(s.predicted_gmv) THEN o.y END AS y
+      FROM scored s LEFT JOIN outcomes o USING (request_id))
+SELECT city, month, count(*) AS requests, count(y) AS matched, avg(abs(y - f)) AS mae, sqrt(avg((y - f) * (y - f))) AS rmse,
+       100 * avg(abs(y - f) / greatest(abs(y), 1e-8)) AS mape,
+       count(*) FILTER (WHERE y BETWEEN least(0.95 * f, 1.05 * f) AND greatest(0.95 * f, 1.05 * f)) AS inside_band
+FROM j GROUP BY city, month
+"""
+
 RUN_METRIC_PIVOT_SQL = """
 WITH l AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, epoch, metric ORDER BY logged_at DESC) AS rn

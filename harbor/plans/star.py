@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harbor.operators.dimensions import attach_customer_version
+from harbor.operators.dimensions import (HISTORY_RULES, attach_customer_version, check_history,
+                                         history_report)
 from harbor.operators.sqljob import run_sql_script
 from harbor.operators.table_rules import check_table_rules
 from harbor.plans.refresh import WarehouseLoad, fact_orphans
 from harbor.plans.warehouse import CORE_ORDERS_UPSERT_SQL, sql_file
-from harbor.session import state_dir
+from harbor.session import run_dir, state_dir
 
 
 def _load(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -60,6 +61,18 @@ def fact_referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_orphans(_load(spark, data_dir, "fact_orders", "dim_date"))
 
 
+def dim_customers_history_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored customer history: one current version each, no overlap, no gap.
+
+    The versions that break a rule are written to a table of their own."""
+    checked = check_history(_load(spark, data_dir, "dim_customers")["dim_customers"])
+    out = run_dir(spark, "customer_history")
+    checked.write.parquet(out + "/checked")
+    checked = spark.read.parquet(out + "/checked")
+    checked.where(" or ".join(HISTORY_RULES.values())).write.parquet(out + "/violations")
+    return history_report(checked)
+
+
 def orders_customer_segment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each core order with the customer segment valid on its order date."""
     loaded = _load(spark, data_dir, "core_orders", "dim_customers")

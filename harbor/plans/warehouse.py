@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from harbor.operators.orders import (CORE_COLUMNS, CORE_TABLE_COLUMNS, CoreOrderStore,
                                      clean_staged_orders, key_integrity, staging_rejects)
+from harbor.operators.lifetime import retention_by_cohort
 from harbor.operators.sqljob import SqlJobError, SqlJobRun, run_sql_script
 from harbor.session import run_dir, state_dir
 from harbor.sources.tables import read_table
@@ -131,6 +132,11 @@ def customer_totals(core: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("total_orders"))
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly cohort of new customers: who orders again in later months, and for how much."""
+    return retention_by_cohort(core_orders(spark, data_dir))
+
+
 def key_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated natural keys in the raw inputs of the warehouse load."""
     def t(name: str) -> DataFrame:
@@ -209,6 +215,21 @@ SELECT customer_id, CAST(sum(total_amount) AS DECIMAL(12,2)) AS total_lifetime_v
 FROM core GROUP BY customer_id
 """
 
+COHORT_RETENTION_SQL = f"""
+WITH o AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, total_amount
+           FROM ({CORE_ORDERS_UPSERT_SQL})),
+c AS (SELECT customer_id, min(month) AS cohort FROM o GROUP BY customer_id),
+size AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort),
+grid AS (SELECT cohort, customers, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM o)) + 1)) AS month_no
+         FROM size)
+SELECT g.cohort, CAST(g.month_no AS INTEGER) AS month_no, g.customers, count(DISTINCT o.customer_id) AS active,
+       count(DISTINCT o.customer_id) / g.customers AS retention,
+       CAST(COALESCE(sum(o.total_amount), 0) AS DECIMAL(18,2)) AS revenue
+FROM grid g LEFT JOIN (SELECT o.*, c.cohort FROM o JOIN c USING (customer_id)) o
+  ON o.cohort = g.cohort AND date_diff('month', o.cohort, o.month) = g.month_no
+GROUP BY g.cohort, g.month_no, g.customers
+"""
+
 KEY_INTEGRITY_CHECK_SQL = """
 WITH k AS (
   SELECT 'staging_orders' AS table_name, 'order_id' AS key_columns,

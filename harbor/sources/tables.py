@@ -46,6 +46,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "gmv_requests": _schema(
         ("request_id", _L), ("ts", _TS), ("received_at", _TS), ("city", _S),
         ("features", T.MapType(_S, _D, True))),
+    "gmv_outcomes": _schema(("request_id", _L), ("actual_gmv", _D), ("observed_at", _TS)),
     "reviews": _schema(
         ("review_id", _L), ("product_id", _S), ("customer_id", _S), ("summary", _S),
         ("rate", _D), ("review_ts", _TS)),

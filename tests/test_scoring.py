@@ -12,6 +12,7 @@ from tests.oracle import assert_matches_sql
     (P.current_city_models, P.CURRENT_CITY_MODELS_SQL),
     (P.request_batch_scoring, P.REQUEST_BATCH_SCORING_SQL),
     (P.scoring_rejects, P.SCORING_REJECTS_SQL),
+    (P.served_forecast_accuracy, P.SERVED_FORECAST_ACCURACY_SQL),
     (P.best_epoch_per_run, P.BEST_EPOCH_PER_RUN_SQL),
     (P.run_metric_pivot, P.RUN_METRIC_PIVOT_SQL),
 ])
@@ -74,3 +75,17 @@ def test_row_that_decides_a_request(spark):
                                           "city string, features map<string,double>").coalesce(1)
         got = {r.request_id: (r.city, r.predicted_gmv) for r in S.decided_requests(df, models).collect()}
         assert got == {1: ("Oslo", 1.0), 2: ("Oslo", 1.0), 3: ("Oslo", 3.0)}
+
+
+def test_early_stopping_replay(spark):
+    nan = float("nan")
+    # made-up losses: one run improves too little, one late, one is never a number
+    runs = {"late": [1.0, 0.5] + [0.4995] * 10 + [0.1, 0.2], "short": [3.0, nan, 2.0, None], "none": [nan] * 11,
+            "steady": [1 / (i + 1) for i in range(30)]}
+    rows = [(run, i + 1, loss) for run, losses in runs.items() for i, loss in enumerate(losses)]
+    df = spark.createDataFrame(rows[::-1], "run_id string, epoch int, val_loss double")
+    got = {r.run_id: tuple(r)[1:] for r in R.replay_early_stopping(df).collect()}
+    assert got["late"] == (14, 12, 2, 0.4995, pytest.approx(0.3995))
+    assert got["short"] == (3, None, 0, 2.0, 0.0)
+    assert got["none"] == (11, 10, 1, None, None)
+    assert got["steady"][1:3] == (None, 0)

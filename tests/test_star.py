@@ -2,7 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from harbor.operators.dimensions import customer_versions
+from harbor.operators.dimensions import check_history, customer_versions, history_report
 from harbor.plans import star as S
 from harbor.plans.warehouse import core_orders
 from tests.oracle import assert_matches_sql
@@ -94,3 +94,20 @@ def test_rule_violations_count_each_break(spark):
     got = {r.rule: (r.checked_rows, r.violations)
            for r in rule_violations("facts", facts, rules, dims).collect()}
     assert got == {"primary key": (5, 2), "not null": (5, 1), "references dim.dim_key": (5, 1)}
+
+
+def test_customer_history_rules(spark, sf001):
+    assert [r.violations for r in S.dim_customers_history_check(spark, sf001).collect()] == [0, 0, 0]
+    day = lambda n: None if n is None else dt.date(2024, 1, n)
+    # made-up histories, as (start, end, current)
+    histories = {"sound": [(1, 5, False), (5, None, True)], "two current": [(1, 5, True), (5, None, True)],
+                 "overlap": [(1, 9, False), (2, 3, False), (9, None, True)], "gap": [(1, 3, False), (6, None, True)],
+                 "ended": [(1, 3, False)], "empty range": [(1, 4, False), (4, 4, False), (4, None, True)]}
+    rows = [(c, day(a), day(b), now) for c, spans in histories.items() for a, b, now in spans]
+    checked = check_history(spark.createDataFrame(
+        rows, "customer_id string, effective_date date, expiration_date date, is_current boolean"))
+    broken = {name: {(r.customer_id, r.effective_date.day) for r in checked.where(name).collect()}
+              for name in ("overlaps", "gap")}
+    assert broken == {"overlaps": {("overlap", 1), ("overlap", 2)}, "gap": {("gap", 1)}}
+    report = {r.rule: (r.customers, r.versions, r.violations) for r in history_report(checked).collect()}
+    assert report == {"one current version": (6, 13, 2), "no overlap": (6, 13, 2), "no gap": (6, 13, 1)}

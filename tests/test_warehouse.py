@@ -16,6 +16,7 @@ from tests.oracle import assert_matches_sql
     (W.staging_order_rejects, W.STAGING_ORDER_REJECTS_SQL),
     (W.core_orders_upsert, W.CORE_ORDERS_UPSERT_SQL),
     (W.customer_rollup, W.CUSTOMER_ROLLUP_SQL),
+    (W.cohort_retention, W.COHORT_RETENTION_SQL),
     (W.key_integrity_check, W.KEY_INTEGRITY_CHECK_SQL),
 ])
 def test_warehouse_jobs_match_sql(spark, sf001, job, sql):
