@@ -7,14 +7,18 @@ models are trained on 0-based class numbers (sentiment_label − 1).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harbor.operators import classify as K
 from harbor.operators import text as X
+from harbor.operators.linear import class_shares, sparse_rows
 from harbor.functions.text import tokens, without_stop_words
 from harbor.published import job_table
-from harbor.session import run_dir, state_dir
+from harbor.session import run_dir
 from harbor.sources.tables import read_table
 
 
@@ -137,76 +141,64 @@ def _training_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     return data.where("split = 'train'").drop("split"), data.where("split = 'test'").drop("split")
 
 
-def _keep_model(spark: SparkSession, data_dir: str, name: str, result: K.TuneResult) -> None:
-    result.model.write().overwrite().save(state_dir(spark, f"model_{name}", data_dir))
-
+CLASSIFIERS = {"logistic_regression": K.logistic_regression_cv, "naive_bayes": K.naive_bayes_cv,
+               "linear_svm": K.linear_svm_cv}
 
-def _tuned(spark: SparkSession, data_dir: str, name: str) -> K.TuneResult:
-    train, test = _training_sets(spark, data_dir)
-    fn = {"logistic_regression": K.logistic_regression_cv, "naive_bayes": K.naive_bayes_cv,
-          "linear_svm": K.linear_svm_cv}[name]
-    result = fn(train, test)
-    _keep_model(spark, data_dir, name, result)
-    return result
 
+def _tuned(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The tuned classifier of this name: its setting, scores and weights, kept while the reviews stay the same."""
+    def fit() -> DataFrame:
+        r = CLASSIFIERS[name](*_training_sets(spark, data_dir))
+        return spark.createDataFrame(
+            [(r.best.get("C"), r.best.get("penalty"), r.best.get("alpha"), r.cv_f1, r.test_accuracy, r.test_f1,
+              r.weights.tolist())],
+            "best_c double, best_penalty string, best_alpha double, cv_f1 double, test_accuracy double, "
+            "test_f1 double, weights array<array<double>>")
 
-def _penalty_text(result: K.TuneResult) -> str:
-    text = result.best["penalty"]
-    for p in result.unavailable:
-        text += f" ({p} not available)"
-    return text
+    return job_table(spark, data_dir, f"classifier_{name}", ["reviews"], fit)
 
 
 def logistic_regression_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune C × penalty by 5-fold CV on weighted F1, refit, test; the model is kept."""
-    r = _tuned(spark, data_dir, "logistic_regression")
-    return spark.createDataFrame(
-        [(float(r.best["C"]), _penalty_text(r), r.cv_f1, r.test_accuracy, r.test_f1)],
-        "best_c double, best_penalty string, cv_f1 double, test_accuracy double, test_f1 double")
+    return _tuned(spark, data_dir, "logistic_regression") \
+        .select("best_c", "best_penalty", "cv_f1", "test_accuracy", "test_f1")
 
 
 def naive_bayes_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the smoothing α by 5-fold CV on weighted F1, refit, test; the model is kept."""
-    r = _tuned(spark, data_dir, "naive_bayes")
-    return spark.createDataFrame(
-        [(float(r.best["alpha"]), r.cv_f1, r.test_accuracy, r.test_f1)],
-        "best_alpha double, cv_f1 double, test_accuracy double, test_f1 double")
+    return _tuned(spark, data_dir, "naive_bayes").select("best_alpha", "cv_f1", "test_accuracy", "test_f1")
 
 
 def linear_svm_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune C (L2; L1 is not available in Spark) by 5-fold CV, refit, test; the model is kept."""
-    r = _tuned(spark, data_dir, "linear_svm")
-    return spark.createDataFrame(
-        [(float(r.best["C"]), _penalty_text(r), r.cv_f1, r.test_accuracy, r.test_f1)],
-        "best_c double, best_penalty string, cv_f1 double, test_accuracy double, test_f1 double")
+    """Tune C × penalty of squared hinge loss by 5-fold CV, refit, test; the model is kept."""
+    return _tuned(spark, data_dir, "linear_svm") \
+        .select("best_c", "best_penalty", "cv_f1", "test_accuracy", "test_f1")
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tuned classifiers side by side, ranked by test F1."""
-    rows = []
-    for name in ("logistic_regression", "naive_bayes", "linear_svm"):
-        r = _tuned(spark, data_dir, name)
-        params = (f"alpha={r.best['alpha']:g}" if name == "naive_bayes"
-                  else f"C={r.best['C']:g}, penalty={_penalty_text(r)}")
-        rows.append((name, params, r.cv_f1, r.test_accuracy, r.test_f1))
-    rows.sort(key=lambda t: (-t[4], t[0]))
-    return spark.createDataFrame(
-        [(*t, i + 1) for i, t in enumerate(rows)],
-        "model string, params string, cv_f1 double, test_accuracy double, test_f1 double, rank int")
+    def short(number: str) -> Column:
+        return F.regexp_replace(F.col(number).cast("string"), r"\.0$", "")
+
+    params = F.coalesce(F.concat(F.lit("alpha="), short("best_alpha")),
+                        F.concat(F.lit("C="), short("best_c"), F.lit(", penalty="), "best_penalty"))
+    rows = reduce(DataFrame.unionByName, [
+        _tuned(spark, data_dir, name).withColumn("model", F.lit(name)) for name in CLASSIFIERS])
+    # three rows reach this window
+    rank = F.row_number().over(Window.orderBy(F.desc("test_f1"), "model"))
+    return rows.select("model", params.alias("params"), "cv_f1", "test_accuracy", "test_f1", rank.alias("rank"))
 
 
 def review_top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every review, the three most likely classes from the tuned logistic regression."""
-    from pyspark.ml.classification import LogisticRegressionModel
-    path = state_dir(spark, "model_logistic_regression", data_dir)
-    try:
-        model = LogisticRegressionModel.load(path)
-    except Exception:
-        _tuned(spark, data_dir, "logistic_regression")
-        model = LogisticRegressionModel.load(path)
-    docs = _clean_docs(spark, data_dir)
-    vectors = X.tfidf_vectors(docs, _vocab(spark, data_dir))
-    return K.top_classes(model.transform(vectors))
+    """For every review, the three most likely classes by the classifier of highest test F1.
+
+    Scores add up to 1.  Those of a support-vector classifier are scaled margins,
+    not calibrated probabilities.
+    """
+    best = classifier_comparison(spark, data_dir).where("rank = 1").first()["model"]
+    weights = np.array(_tuned(spark, data_dir, best).first()["weights"])
+    rows = sparse_rows(_vectors(spark, data_dir), weights.shape[1] - 1)
+    return K.top_classes(class_shares(rows, weights, "review_id"))
 
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from harbor.functions.text import ENGLISH_STOP_WORDS, clean_text
 from harbor.operators import text as X
-from harbor.operators.classify import weighted_metrics
+from harbor.operators.classify import majority_baseline_f1, weighted_metrics
 from harbor.plans import reviews as R
 from tests.oracle import assert_matches_sql
 
@@ -79,10 +79,24 @@ def test_weighted_metrics_by_hand(spark):
     assert m.f1_weighted == pytest.approx((2 * f1[0] + 1 * f1[1] + 2 * f1[2]) / 5)
 
 
-@pytest.mark.parametrize("name", ["naive_bayes", "logistic_regression"])
-def test_tuned_classifier_beats_majority_baseline(spark, sf001, name):
-    from harbor.operators.classify import majority_baseline_f1
+def test_tuned_classifiers(spark, sf001):
     train, test = R._training_sets(spark, sf001)
-    r = R._tuned(spark, sf001, name)
-    assert 0.0 <= r.cv_f1 <= 1.0
-    assert r.test_f1 >= majority_baseline_f1(train, test) + 0.1
+    least = majority_baseline_f1(train, test) + 0.1
+    table = {r.model: r for r in R.classifier_comparison(spark, sf001).collect()}
+    for name, job in [("logistic_regression", R.logistic_regression_cv), ("naive_bayes", R.naive_bayes_cv),
+                      ("linear_svm", R.linear_svm_cv)]:
+        r = job(spark, sf001).first()
+        assert 0.0 <= r.cv_f1 <= 1.0 and r.test_f1 >= least
+        assert (r.cv_f1, r.test_accuracy, r.test_f1) == table[name][2:5]
+    assert sorted(r.rank for r in table.values()) == [1, 2, 3]
+
+
+def test_top_classes_come_from_the_best_classifier(spark, sf001):
+    best = R.classifier_comparison(spark, sf001).where("rank = 1").first()
+    tops = R.review_top_classes(spark, sf001)
+    judged = tops.join(R._training_sets(spark, sf001)[1], "review_id").select(
+        (F.col("label") + 1).cast("int").alias("label"), F.col("predicted_class").alias("prediction"))
+    assert weighted_metrics(judged).first().f1_weighted == pytest.approx(best.test_f1)
+    for r in tops.limit(50).collect():
+        scores = [t.score for t in r.top_classes]
+        assert len(scores) == 3 and scores == sorted(scores, reverse=True) and sum(scores) == pytest.approx(1.0)
