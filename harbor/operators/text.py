@@ -50,14 +50,15 @@ def sentiment_labels(reviews: DataFrame) -> DataFrame:
 
 
 def document_term_array(docs: DataFrame, text_col: str = "processed_summary") -> DataFrame:
-    """(review_id, terms): tokens of ≥ 2 characters followed by adjacent pairs."""
+    """terms: tokens of ≥ 2 characters followed by adjacent pairs; it takes the text's place."""
+    kept = [c for c in docs.columns if c != text_col]
     toks = F.filter(F.split(F.col(text_col), " "), lambda t: F.length(t) >= 2)
-    with_toks = docs.select("review_id", toks.alias("t"))
+    with_toks = docs.select(*kept, toks.alias("t"))
     # pairs zip the tokens with themselves shifted by one; no lambda refers to
     # the token array, so the optimizer cannot re-evaluate it per element
     m = F.greatest(F.size("t") - 1, F.lit(0))
     bigrams = F.zip_with(F.slice("t", 1, m), F.slice("t", 2, m), lambda a, b: F.concat_ws(" ", a, b))
-    return with_toks.select("review_id", F.concat("t", bigrams).alias("terms"))
+    return with_toks.select(*kept, F.concat("t", bigrams).alias("terms"))
 
 
 def document_terms(docs: DataFrame, text_col: str = "processed_summary") -> DataFrame:
@@ -157,16 +158,72 @@ def stratified_split(df: DataFrame, key: str, stratum: str, fractions: dict[str,
     return ranked.withColumn("split", expr).drop("_h", "_b", "_off", "_m", "_r")
 
 
-def noun_form(token: Column) -> Column:
-    """Singular noun form of an English token by suffix rules.
+# English nouns whose singular isn't found by taking off an ending
+IRREGULAR_NOUNS = {
+    "men": "man", "women": "woman", "children": "child", "feet": "foot", "teeth": "tooth", "geese": "goose",
+    "mice": "mouse", "oxen": "ox", "dice": "die", "knives": "knife", "wives": "wife", "lives": "life",
+    "leaves": "leaf", "halves": "half", "shelves": "shelf", "loaves": "loaf", "thieves": "thief",
+    "wolves": "wolf", "calves": "calf", "scarves": "scarf", "hooves": "hoof", "elves": "elf",
+    "criteria": "criterion", "phenomena": "phenomenon", "analyses": "analysis", "crises": "crisis"}
 
-    -ies → -y, -(s|x|z|ch|sh)es → drop 'es', other plural -s → drop 's';
-    words ending in -ss, -us, -is and short words are kept.
+
+def noun_forms(words: DataFrame) -> DataFrame:
+    """(word, noun): the singular of every distinct word that has one.
+
+    An ending is taken off (-s, else -es, else -ies → -y) only if the shorter word is
+    itself among ``words``, so that "always" stays as it is; irregular nouns come
+    from a table.  Words of up to three letters and those in -ss stay too.
+    """
+    known = words.select("word").distinct()
+    shorter = F.array(F.regexp_replace("word", "s$", ""), F.regexp_replace("word", "es$", ""),
+                      F.regexp_replace("word", "ies$", "y"))
+    tried = known.where(F.col("word").rlike("^.{3,}s$") & ~F.col("word").endswith("ss")
+                        & ~F.col("word").isin(list(IRREGULAR_NOUNS))) \
+        .select("word", F.posexplode(shorter).alias("nth", "noun")).where(F.length("noun") >= 2)
+    regular = tried.join(known.withColumnRenamed("word", "noun"), "noun").where("noun != word") \
+        .groupBy("word").agg(F.min_by("noun", "nth").alias("noun"))
+    table = F.create_map(*[F.lit(w) for pair in IRREGULAR_NOUNS.items() for w in pair])
+    irregular = known.where(F.col("word").isin(list(IRREGULAR_NOUNS))).select("word", table[F.col("word")].alias("noun"))
+    return regular.unionByName(irregular)
+
+
+def lemmatised_reviews(reviews: DataFrame, stop_words=ENGLISH_STOP_WORDS) -> DataFrame:
+    """(review_id, lemmatized_summary): the cleaned words of each distinct review, nouns in the singular."""
+    rows = distinct_reviews(reviews)
+    words = F.split(clean_text(F.col("summary"), stop_words), " ")
+    found = rows.select(*reviews.columns, F.explode(F.array_distinct(words)).alias("word"))
+    singular = noun_forms(found).select("word", F.struct("word", "noun").alias("form"))
+    # every review has a word, if only an empty one
+    per_review = found.join(singular, "word", "left").groupBy(*reviews.columns) \
+        .agg(F.map_from_entries(F.collect_list("form")).alias("forms"))
+    return per_review.select("review_id", "forms", words.alias("words")).select(
+        "review_id", F.array_join(F.transform("words", lambda w: F.coalesce(F.col("forms")[w], w)), " ")
+        .alias("lemmatized_summary"))
+
+
+def distinguishing_terms(reviews: DataFrame, catalog: DataFrame, least: int = 5) -> DataFrame:
+    """(category, term, negative_with, other_with, log_odds) of terms in at least ``least`` reviews of a category.
+
+    log_odds compares how often negative and other reviews of the category hold the
+    term, with half a review added to every count; above 0 the term marks complaints.
+    Reviews of unknown products form a category of their own, null.
     """
-    t = token
-    return (F.when(F.length(t) <= 3, t)
-            .when(t.rlike("[^aeiou]ies$"), F.regexp_replace(t, "ies$", "y"))
-            .when(t.rlike("(ss|x|z|ch|sh)es$"), F.regexp_replace(t, "es$", ""))
-            .when(t.rlike("(ss|us|is)$"), t)
-            .when(t.rlike("[a-z]s$"), F.regexp_replace(t, "s$", ""))
-            .otherwise(t))
+    rows = distinct_reviews(reviews).select(
+        "product_id", (sentiment(F.col("rate")) == "negative").alias("negative"),
+        clean_text(F.col("summary")).alias("text"))
+    categories = catalog.select("product_id", F.lower(F.trim("category")).alias("category")).distinct()
+    # reviews and terms are counted per product before the categories are joined
+    counts = [F.count_if("negative").alias("negative"), F.count_if(~F.col("negative")).alias("other")]
+    sums = [F.sum("negative").alias("negative"), F.sum("other").alias("other")]
+    totals = rows.groupBy("product_id").agg(*counts).join(categories, "product_id", "left") \
+        .groupBy("category").agg(*sums)
+    terms = document_term_array(rows, "text").select("product_id", "negative", F.explode(F.array_distinct("terms")).alias("term"))
+    held = terms.groupBy("product_id", "term").agg(*counts).join(categories, "product_id", "left") \
+        .groupBy("category", "term").agg(*sums).where(F.col("negative") + F.col("other") >= least)
+
+    def odds(kind: str) -> Column:
+        return F.log((F.col(f"h.{kind}") + 0.5) / (F.col(f"t.{kind}") - F.col(f"h.{kind}") + 0.5))
+
+    return held.alias("h").join(totals.alias("t"), F.col("h.category").eqNullSafe(F.col("t.category"))).select(
+        "h.category", "h.term", F.col("h.negative").alias("negative_with"), F.col("h.other").alias("other_with"),
+        (odds("negative") - odds("other")).alias("log_odds"))

@@ -32,11 +32,13 @@ def review_text_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_lemmatize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned review tokens reduced to a singular noun form by suffix rules."""
-    toks = without_stop_words(tokens(F.col("summary")))
-    lemmas = F.transform(toks, X.noun_form)
-    return X.distinct_reviews(_reviews(spark, data_dir)).select(
-        "review_id", F.array_join(lemmas, " ").alias("lemmatized_summary"))
+    """Cleaned review words with nouns in the singular."""
+    return X.lemmatised_reviews(_reviews(spark, data_dir))
+
+
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pairs that set negative reviews apart from the others in each product category."""
+    return X.distinguishing_terms(_reviews(spark, data_dir), read_table(spark, data_dir, "product_catalog"))
 
 
 def sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -335,3 +337,22 @@ SELECT s.product_id, lower(trim(c.category)) AS category, count(*) AS reviews,
 FROM s LEFT JOIN product_catalog c ON s.product_id = c.product_id
 GROUP BY s.product_id, c.category
 """
+
+COMPLAINT_TERMS_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS n, * FROM (SELECT DISTINCT * FROM reviews)),
+c AS (SELECT DISTINCT product_id, lower(trim(category)) AS category FROM product_catalog),
+s AS (SELECT n, c.category, {_SENTIMENT_SQL} = 'negative' AS negative,
+             list_filter(regexp_extract_all(lower(COALESCE(summary, '')), '[\\pL\\pN]+'),
+                         lambda x: length(x) >= 2 AND NOT list_contains({_stop_list_sql()}, x)) AS t
+      FROM r LEFT JOIN c USING (product_id)),
+occ AS (SELECT n, unnest(t) AS term FROM s
+        UNION
+        SELECT n, unnest(list_transform(range(1, len(t)), lambda i: t[i] || ' ' || t[i + 1])) FROM s),
+totals AS (SELECT category, count(*) FILTER (WHERE negative) AS nt, count(*) FILTER (WHERE NOT negative) AS mt
+           FROM s GROUP BY category),
+held AS (SELECT category, term, count(*) FILTER (WHERE negative) AS nw, count(*) FILTER (WHERE NOT negative) AS mw
+         FROM occ JOIN s USING (n) GROUP BY category, term HAVING count(*) >= 5)
+SELECT h.category, term, nw AS negative_with, mw AS other_with,
+       ln((nw + 0.5) / (nt - nw + 0.5)) - ln((mw + 0.5) / (mt - mw + 0.5)) AS log_odds
+FROM held h JOIN totals t ON h.category IS NOT DISTINCT FROM t.category
+"""

@@ -18,6 +18,7 @@ from tests.oracle import assert_matches_sql
     (R.tfidf_matrix_stats, R.TFIDF_MATRIX_STATS_SQL),
     (R.classification_metrics, R.CLASSIFICATION_METRICS_SQL),
     (R.product_sentiment_summary, R.PRODUCT_SENTIMENT_SUMMARY_SQL),
+    (R.complaint_terms, R.COMPLAINT_TERMS_SQL),
 ])
 def test_review_jobs_match_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
@@ -100,3 +101,12 @@ def test_top_classes_come_from_the_best_classifier(spark, sf001):
     for r in tops.limit(50).collect():
         scores = [t.score for t in r.top_classes]
         assert len(scores) == 3 and scores == sorted(scores, reverse=True) and sum(scores) == pytest.approx(1.0)
+
+
+def test_nouns_in_the_singular(spark):
+    rows = [(1, "Great movies always, all sizes!"), (1, "one movie"), (2, "Children love this size"), (3, None),
+            (4, "glass boxes and a box; batteries"), (5, "battery gas ga news"), (6, "the"), (6, "the")]
+    df = spark.createDataFrame(rows, "review_id long, summary string")
+    got = sorted(tuple(r) for r in X.lemmatised_reviews(df).collect())
+    assert got == [(1, "great movie always size"), (1, "one movie"), (2, "child love size"), (3, ""),
+                   (4, "glass box box battery"), (5, "battery gas ga news"), (6, "")]
