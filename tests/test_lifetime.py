@@ -1,3 +1,5 @@
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from harbor.functions.special import hyp2f1, lgamma
 from harbor.operators import lifetime as L
 from harbor.operators.optimize import minimise_penalised
 from harbor.plans import customers as C
+from harbor.plans.warehouse import core_orders
 from tests.oracle import assert_matches_sql
 
 
@@ -97,3 +100,23 @@ def test_clv_is_discounted_sum(spark, sf0001):
     top = C.top_value_customers(spark, sf0001).collect()
     ranked = sorted(clv.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
     assert [(r.customer_id, r.rank) for r in top] == [(c, i + 1) for i, (c, _) in enumerate(ranked)]
+
+
+def test_purchase_model_on_later_orders(spark, sf0001):
+    got = C.purchase_model_holdout(spark, sf0001).toPandas().set_index("frequency")
+    orders = core_orders(spark, sf0001).select("customer_id", "order_date").toPandas().drop_duplicates()
+    cutoff = orders.order_date.max() - timedelta(days=90)
+    early = orders[orders.order_date < cutoff].groupby("customer_id").order_date.agg(["size", "min", "max"])
+    late = orders[orders.order_date >= cutoff].groupby("customer_id").size()
+    early["actual"] = late.reindex(early.index).fillna(0)
+    early["frequency"] = early["size"] - 1
+    assert got.customers.to_dict() == early.groupby("frequency").size().to_dict()
+    assert got.actual_purchases.to_dict() == pytest.approx(early.groupby("frequency").actual.mean().to_dict())
+    assert (got.predicted_purchases >= 0).all() and np.isfinite(got.predicted_purchases).all()
+    total = (got.customers * got.predicted_purchases).sum()
+    assert total == pytest.approx(early.actual.sum(), rel=0.5)
+
+
+def test_purchase_holdout_without_orders(spark):
+    none = spark.createDataFrame([], "customer_id string, order_date date, total_amount decimal(10,2)")
+    assert L.purchase_holdout(none).collect() == []
