@@ -24,7 +24,7 @@ def test_refresh_matches_sql_and_counts_every_line(spark, sf001):
 def test_failed_load_leaves_the_previous_one_in_force(spark, sf0001, tmp_path, monkeypatch):
     data = str(tmp_path)
     for name in RAW:
-        shutil.copy(os.path.join(sf0001, f"{name}.parquet"), data)
+        shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
     first = normalise(spark_rows(R.warehouse_refresh(spark, data)))
     held = S.dim_products_load(spark, data)
     count, before = held.count(), R.WarehouseLoad(spark, data).tables.manifest()

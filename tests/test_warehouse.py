@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from harbor.operators.orders import (CoreOrderStore, DuplicateOrderError,
-                                     clean_staged_orders, staging_rejects)
+from harbor.operators.orders import (_ROWS_SCHEMA, CoreOrderStore, DuplicateOrderError,
+                                     clean_staged_orders, fold_committed_rows, staging_rejects)
 from harbor.plans import warehouse as W
 from harbor.sources.tables import SCHEMAS
 from tests.oracle import assert_matches_sql
@@ -183,3 +183,16 @@ def test_sql_job_failure_writes_run_log(spark, tmp_path):
         W.run_staging_to_core_script(spark, bad, out, dt.datetime(2024, 1, 2))
     log = spark.read.parquet(out + "_run_log").orderBy("statement_no").collect()
     assert log[-1].status == "failed" and all(r.status == "succeeded" for r in log[:-1])
+
+
+def test_pending_batches_are_found_without_moving_the_staged_rows(spark, sf0001, tmp_path):
+    staging = spark.read.parquet(f"{sf0001}/staging_orders.parquet")
+    pending = CoreOrderStore(spark, str(tmp_path / "core")).pending(staging)
+    assert "SortMergeJoin" not in pending._jdf.queryExecution().executedPlan().toString()
+    assert pending.count() == staging.count()
+
+
+def test_committed_rows_are_sorted_once(spark):
+    rows = spark.createDataFrame([], _ROWS_SCHEMA)
+    plan = fold_committed_rows(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("+- Sort [") == 1
