@@ -196,3 +196,10 @@ def test_committed_rows_are_sorted_once(spark):
     rows = spark.createDataFrame([], _ROWS_SCHEMA)
     plan = fold_committed_rows(rows)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("+- Sort [") == 1
+
+
+def test_core_orders_shuffle_only_the_columns_read(spark):
+    rows = spark.createDataFrame([], _ROWS_SCHEMA)
+    plan = fold_committed_rows(rows).select("order_id", "customer_id")._jdf.queryExecution().optimizedPlan().toString()
+    moved = plan[plan.index("RepartitionByExpression"):].splitlines()[1]
+    assert "customer_id" in moved and "shipping_address" not in moved
