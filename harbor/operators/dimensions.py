@@ -160,6 +160,12 @@ def attach_customer_version(orders: DataFrame, dim: DataFrame, day_col: str = "o
     return orders.join(d, cond, "left").drop("_cid", "effective_date", "expiration_date")
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Order lines without exact copies, shuffled by order: copies meet there, and a join with orders
+    needs no other shuffle."""
+    return lines.repartition("order_id").distinct()
+
+
 def order_line_facts(lines: DataFrame, core: DataFrame, products: DataFrame,
                      locations: DataFrame, customers: DataFrame, load_time: Column) -> DataFrame:
     """Order-line facts with measures and dimension keys.
@@ -167,16 +173,17 @@ def order_line_facts(lines: DataFrame, core: DataFrame, products: DataFrame,
     Measures are decimal: g = unit_price·quantity, discount_amount = g·d,
     net_revenue = g·(1 − d), profit_margin = net_revenue − quantity·unit_cost,
     each rounded half-up to 2 places (d = discount, 0 when null).
+
+    Orders get the keys of their customer and location before their lines join them, so
+    lines are not shuffled by customer, where one may hold a large share of them.
     """
-    distinct_lines = lines.distinct()
-    orders = core.select("order_id", "customer_id", "order_date", "city", "province")
-    facts = distinct_lines.join(orders, "order_id")
-    facts = attach_customer_version(facts, customers)
-    prod = products.select("product_id", "product_key", F.col("unit_cost").alias("_unit_cost"))
-    facts = facts.join(prod, "product_id", "left")
+    orders = attach_customer_version(core.select("order_id", "customer_id", "order_date", "city", "province"), customers)
     loc = locations.select(F.col("city").alias("_lc"), F.col("province").alias("_lp"), "location_key")
-    lc, lp = location_of(facts["city"], facts["province"])
-    facts = facts.join(loc, lc.eqNullSafe(loc["_lc"]) & lp.eqNullSafe(loc["_lp"]), "left")
+    lc, lp = location_of(orders["city"], orders["province"])
+    orders = orders.join(loc, lc.eqNullSafe(loc["_lc"]) & lp.eqNullSafe(loc["_lp"]), "left") \
+        .select("order_id", "order_date", "customer_key", "location_key")
+    prod = products.select("product_id", "product_key", F.col("unit_cost").alias("_unit_cost"))
+    facts = distinct_lines(lines).join(orders, "order_id").join(prod, "product_id", "left")
     d = F.coalesce(F.col("discount"), F.lit(0.0)).cast("decimal(12,6)")
     g = F.col("unit_price") * F.col("quantity")
     net = g * (F.lit(1).cast("decimal(12,6)") - d)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from harbor.functions.columns import utc_date
 from harbor.functions.keys import has_repeated_values, hash_key, with_unique_keys
-from harbor.operators.dimensions import (customer_dimension, date_dimension, fact_key_columns,
+from harbor.operators.dimensions import (customer_dimension, date_dimension, distinct_lines, fact_key_columns,
                                          location_dimension, missing_references, order_line_facts,
                                          product_dimension)
 from harbor.operators.orders import CORE_TABLE_COLUMNS, passes_checks, staging_rejects
@@ -38,9 +38,7 @@ SOURCES = {
 }
 #: The tables that a table is built from, besides its sources.
 NEEDS = {
-    "dim_customers": ["core_orders"],
-    "fact_orders": ["core_orders", "dim_products", "dim_locations", "dim_customers"],
-    "line_rejects": ["core_orders"],
+    "fact_orders": ["dim_products", "dim_locations", "dim_customers"],
 }
 FACT_REFERENCES = {"customer_key": "dim_customers", "product_key": "dim_products",
                    "date_key": "dim_date", "location_key": "dim_locations"}
@@ -57,13 +55,26 @@ class WarehouseLoad:
         self.tables = PublishedTables(spark, state_dir(spark, "warehouse", data_dir))
         #: Tables of this load by name: those just written, or still current.
         self.loaded: dict[str, DataFrame] = {}
+        self._applied: DataFrame | None = None
 
     def _raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def core(self) -> DataFrame:
+        """The core orders of this load, with all staged batches applied.
+
+        That is the written table if the load has it.  Without it, whoever reads them folds only
+        the columns that it needs.
+        """
+        if "core_orders" in self.loaded:
+            return self.loaded["core_orders"]
+        if self._applied is None:
+            self._applied = core_orders(self.spark, self.data_dir).select(*CORE_TABLE_COLUMNS)
+        return self._applied
+
     # -- one method per table --------------------------------------------
     def _core_orders(self) -> DataFrame:
-        return core_orders(self.spark, self.data_dir).select(*CORE_TABLE_COLUMNS)
+        return self.core()
 
     def _order_rejects(self) -> DataFrame:
         return staging_rejects(self._raw("staging_orders"))
@@ -80,11 +91,11 @@ class WarehouseLoad:
                                   self.tables.read("dim_locations"))
 
     def _dim_customers(self) -> DataFrame:
-        return customer_dimension(self._raw("customer_snapshots"), customer_totals(self.loaded["core_orders"]))
+        return customer_dimension(self._raw("customer_snapshots"), customer_totals(self.core()))
 
     def _facts(self) -> DataFrame:
         when = self.load_time or latest_load_time(self._raw("staging_orders"))
-        return order_line_facts(self._raw("order_lines"), *[self.loaded[t] for t in NEEDS["fact_orders"]],
+        return order_line_facts(self._raw("order_lines"), self.core(), *[self.loaded[t] for t in NEEDS["fact_orders"]],
                                 F.lit(when).cast("timestamp"))
 
     def _fact_orders(self) -> DataFrame:
@@ -101,8 +112,7 @@ class WarehouseLoad:
             F.trunc("order_date", "month").alias("order_month")).hint("rebalance", "order_month")
 
     def _line_rejects(self) -> DataFrame:
-        return self._raw("order_lines").distinct().join(
-            self.loaded["core_orders"].select("order_id"), "order_id", "left_anti")
+        return distinct_lines(self._raw("order_lines")).join(self.core().select("order_id"), "order_id", "left_anti")
 
     # -- loading ------------------------------------------------------------
     def _build(self, name: str) -> str:

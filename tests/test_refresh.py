@@ -25,6 +25,7 @@ def test_failed_load_leaves_the_previous_one_in_force(spark, sf0001, tmp_path, m
     data = str(tmp_path)
     for name in RAW:
         shutil.copyfile(os.path.join(sf0001, f"{name}.parquet"), os.path.join(data, f"{name}.parquet"))
+        os.chmod(os.path.join(data, f"{name}.parquet"), 0o644)  # the catalogue is written again below
     first = normalise(spark_rows(R.warehouse_refresh(spark, data)))
     held = S.dim_products_load(spark, data)
     count, before = held.count(), R.WarehouseLoad(spark, data).tables.manifest()

@@ -9,6 +9,7 @@ from harbor.operators.orders import (_ROWS_SCHEMA, CoreOrderStore, DuplicateOrde
 from harbor.plans import warehouse as W
 from harbor.sources.tables import SCHEMAS
 from tests.oracle import assert_matches_sql
+from tests.plans import shuffle_keys
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -57,6 +58,11 @@ def test_first_order_ties_and_copies(spark):
     assert [r.reject_reason for r in staging_rejects(df).collect()] == ["missing order_id"]
 
 
+def test_copies_of_staged_rows_meet_without_another_shuffle(spark):
+    cleaned = clean_staged_orders(_staged(spark, [dict(order_id="a")]), load_time=F.current_timestamp())
+    assert not any("shipping_address" in keys for keys in shuffle_keys(cleaned))
+
+
 def test_upsert_store_rules(spark, tmp_path):
     import datetime as dt
     d1, d2 = dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
