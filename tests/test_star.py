@@ -2,10 +2,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from harbor.operators.dimensions import check_history, customer_versions, history_report
+from harbor.operators.dimensions import check_history, customer_versions, history_report, order_line_facts
 from harbor.plans import star as S
 from harbor.plans.warehouse import core_orders
 from tests.oracle import assert_matches_sql
+from tests.plans import below_join, shuffle_keys
 
 
 def test_dim_date_matches_sql(spark, sf001):
@@ -16,6 +17,24 @@ def test_revenue_by_segment_matches_sql(spark, sf001):
     assert_matches_sql(S.revenue_by_segment_month(spark, sf001), S.REVENUE_BY_SEGMENT_MONTH_SQL, sf001)
 
 
+def test_lines_are_not_shuffled_by_customer(spark):
+    lines = spark.createDataFrame([], "order_id string, line_no int, product_id string, quantity int, "
+                                      "unit_price decimal(12,2), discount double")
+    core = spark.createDataFrame([], "order_id string, customer_id string, order_date date, city string, province string")
+    products = spark.createDataFrame([], "product_id string, product_key long, unit_cost decimal(12,2)")
+    locations = spark.createDataFrame([], "city string, province string, location_key long")
+    customers = spark.createDataFrame([], "customer_id string, customer_key long, customer_segment string, "
+                                          "effective_date date, expiration_date date")
+    facts = order_line_facts(lines, core, products, locations, customers, F.current_timestamp())
+    assert "quantity" not in below_join(facts, "customer_id")
+    assert not any("quantity" in keys for keys in shuffle_keys(facts))
+
+
+def test_customer_dimension_needs_no_written_core_orders(spark, sf001):
+    load = S.WarehouseLoad(spark, sf001)
+    assert set(load.run(["dim_customers"])) == {"dim_customers"}
+
+
 def test_scd2_laws(spark, sf001):
     dim = S.dim_customers_scd2(spark, sf001)
     assert dim.groupBy("customer_id").agg(F.sum(F.col("is_current").cast("int")).alias("c")) \
