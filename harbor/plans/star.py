@@ -75,9 +75,10 @@ def dim_customers_history_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 def orders_customer_segment_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each core order with the customer segment valid on its order date."""
-    loaded = _load(spark, data_dir, "core_orders", "dim_customers")
-    core = loaded["core_orders"].select("order_id", "customer_id", "order_date")
-    return attach_customer_version(core, loaded["dim_customers"]).select(
+    load = WarehouseLoad(spark, data_dir)
+    versions = load.run(["dim_customers"])["dim_customers"]
+    core = load.core().select("order_id", "customer_id", "order_date")
+    return attach_customer_version(core, versions).select(
         "order_id", "customer_id", "order_date", "customer_key", "customer_segment")
 
 
