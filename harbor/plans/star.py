@@ -86,11 +86,15 @@ def revenue_by_segment_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net revenue, lines and orders by the customer segment at order time."""
     loaded = _load(spark, data_dir, "fact_orders")
     seg = loaded["dim_customers"].select("customer_key", F.lower("customer_segment").alias("segment"))
-    joined = loaded["fact_orders"].join(seg, "customer_key", "left")
-    return joined.groupBy(F.col("order_month").alias("month"), "segment").agg(
+    # An order has one month and one customer version, so versions are joined to sums of a month:
+    # no task gets all lines of a customer.
+    per_order = loaded["fact_orders"].groupBy(F.col("order_month").alias("month"), "customer_key", "order_id").agg(
+        F.sum("net_revenue").alias("net_revenue"), F.count(F.lit(1)).alias("lines"))
+    per_version = per_order.groupBy("month", "customer_key").agg(
+        F.sum("net_revenue").alias("net_revenue"), F.sum("lines").alias("lines"), F.count(F.lit(1)).alias("orders"))
+    return per_version.join(seg, "customer_key", "left").groupBy("month", "segment").agg(
         F.coalesce(F.sum("net_revenue"), F.lit(0)).cast("decimal(18,2)").alias("net_revenue"),
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("order_id").alias("orders"))
+        F.sum("lines").alias("lines"), F.sum("orders").alias("orders"))
 
 
 STAR_TABLES = ("dim_date", "dim_products", "dim_locations", "dim_customers", "fact_orders")

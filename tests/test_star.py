@@ -17,6 +17,11 @@ def test_revenue_by_segment_matches_sql(spark, sf001):
     assert_matches_sql(S.revenue_by_segment_month(spark, sf001), S.REVENUE_BY_SEGMENT_MONTH_SQL, sf001)
 
 
+def test_revenue_joins_customer_versions_to_sums(spark, sf001):
+    # a customer with a large share of the lines must not land in one task
+    assert "Aggregate" in below_join(S.revenue_by_segment_month(spark, sf001), "customer_key")
+
+
 def test_lines_are_not_shuffled_by_customer(spark):
     lines = spark.createDataFrame([], "order_id string, line_no int, product_id string, quantity int, "
                                       "unit_price decimal(12,2), discount double")
